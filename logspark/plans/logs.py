@@ -222,3 +222,33 @@ def search_top_k(spark: SparkSession, data_dir: str, terms: list[str] | None = N
     """Keyword search over distinct raw rows: ten best rows and total hits."""
     docs = raw_logs(spark, data_dir, RAW_COLUMNS).distinct().withColumn("tokens", T.dictionary_tokens("message"))
     return D.search_top_k(docs, terms or SEARCH_TERMS, k)
+
+
+# ---- reference SQL (DuckDB, tables as views by name) ----------------------
+
+ROWS_PER_HOST_SQL = "SELECT ip, count(*) AS n_rows FROM raw_logs GROUP BY ip"
+
+SEGMENT_STRIPPED_SQL = r"""
+SELECT log_id, message,
+       CASE WHEN coalesce(regexp_full_match(string_split_regex(message, '[; ]')[1],
+                                            '[A-Z]{6}-[0-9]{3}-[A-Z]{3}-CL-SEV[0-9]+'), false)
+            THEN array_to_string(string_split_regex(message, '[; ]')[2:], ' ')
+            ELSE message END AS text,
+       coalesce(regexp_full_match(string_split_regex(message, '[; ]')[1],
+                                  '[A-Z]{6}-[0-9]{3}-[A-Z]{3}-CL-SEV[0-9]+'), false) AS had_segment
+FROM raw_logs
+"""
+
+DATED_ROWS_SQL = r"""
+SELECT log_id, split_part(event_time, ',', 1) AS event_time, ip, message, timepartition
+FROM raw_logs
+WHERE regexp_full_match(split_part(split_part(event_time, ',', 1), ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+"""
+
+EVENT_DAY_SQL = r"""
+SELECT log_id, event_time, timepartition, split_part(event_time, ' ', 1) AS day,
+       coalesce(regexp_full_match(split_part(event_time, ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                AND try_cast(split_part(event_time, ' ', 1) AS DATE) IS NOT NULL
+                AND split_part(event_time, ' ', 1) < timepartition, false) AS late
+FROM raw_logs
+"""

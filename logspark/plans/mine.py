@@ -155,3 +155,91 @@ def write_rules(itemsets: DataFrame, rules: DataFrame, path: str) -> None:
     write_parquet(itemsets, f"{path}/itemsets")
     export_text(rules.select(F.array_join("antecedent", ",").alias("lhs"), F.array_join("consequent", ",").alias("rhs"),
                              "support", "confidence", "lift"), f"{path}/rules", "\t")
+
+
+def log_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline counts: raw rows, distinct ids, feature labels, alarm windows."""
+    logs = read_table(spark, data_dir, "raw_logs", ["log_id"]).agg(
+        F.count(F.lit(1)).alias("n_logs"), F.countDistinct("log_id").alias("n_distinct_ids"))
+    feats = read_table(spark, data_dir, "feature_library", ["label"]).agg(F.count(F.lit(1)).alias("n_features"))
+    windows = sliding_transactions(spark, data_dir).agg(F.count(F.lit(1)).alias("n_transactions"))
+    return (logs.join(F.broadcast(feats), how="inner").join(F.broadcast(windows), how="inner")
+            .select(*[F.col(c).cast("bigint") for c in ["n_logs", "n_distinct_ids", "n_features", "n_transactions"]]))
+
+
+# ---- reference SQL (DuckDB, tables as views by name) ----------------------
+
+_ALARM_FIELDS = "string_split_regex(line, '[ \t]')"
+
+ALARM_TEXT_FIELDS_SQL = f"""
+SELECT file_name, line_no,
+       CASE WHEN {_ALARM_FIELDS}[2] IS NOT NULL THEN {_ALARM_FIELDS}[1] || ' ' || {_ALARM_FIELDS}[2] END AS time,
+       {_ALARM_FIELDS}[3] AS f1, {_ALARM_FIELDS}[4] AS f2, {_ALARM_FIELDS}[5] AS f3
+FROM alarm_lines
+"""
+
+ALARM_ROWS_SQL = f"""
+WITH s AS (SELECT file_name, line_no, {_ALARM_FIELDS} AS p FROM alarm_lines)
+SELECT file_name, line_no, p[1] || ' ' || split_part(p[2], ',', 1) AS time,
+       TRY_CAST(p[3] AS BIGINT) AS alarm_no, nullif(p[4], '') AS label, p[5] AS ip, p[1] AS timepartition
+FROM s WHERE regexp_full_match(p[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+"""
+
+ALARM_CODES_PER_HOST_SQL = f"""
+WITH a AS ({ALARM_ROWS_SQL})
+SELECT ip, label, count(*) AS n_alarms, min(time) AS first_time, max(time) AS last_time
+FROM a WHERE label IS NOT NULL AND label <> '' AND ip IS NOT NULL AND ip <> ''
+GROUP BY ip, label
+"""
+
+MERGED_EVENTS_SQL = f"""
+WITH a AS ({ALARM_ROWS_SQL}),
+logs AS (
+  SELECT DISTINCT ip, CAST(event_time AS TIMESTAMP) AS time, label FROM labelled_logs
+  WHERE ip <> '' AND label <> '' AND regexp_full_match(event_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+alarms AS (
+  SELECT DISTINCT ip, CAST(time AS TIMESTAMP) AS time, label FROM a
+  WHERE ip <> '' AND label <> '' AND regexp_full_match(time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime(time, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+SELECT ip, time, label, 'log' AS source FROM logs
+UNION ALL
+SELECT ip, time, label, 'alarm' AS source FROM alarms
+"""
+
+
+def alarm_windows_sql(size_minutes: int, step_minutes: int) -> str:
+    """Windows by brute force: every window start of every host, checked."""
+    size, step = size_minutes * 60, step_minutes * 60
+    return f"""
+WITH m AS ({MERGED_EVENTS_SQL}),
+b AS (SELECT ip, min(time) AS t0, max(time) AS tl FROM m GROUP BY ip),
+w AS (SELECT b.ip, b.t0 + to_seconds(k * {step}) AS ws
+      FROM b, range(0, CAST(ceil(epoch(b.tl - b.t0) / {step}) AS BIGINT)) r(k)),
+al AS (SELECT DISTINCT ip, label FROM m WHERE source = 'alarm'),
+x AS (SELECT w.ip, w.ws, list_sort(list(DISTINCT m.label)) AS items,
+             bool_or(al.label IS NOT NULL) AS has_alarm
+      FROM w JOIN m ON m.ip = w.ip AND m.time >= w.ws AND m.time < w.ws + to_seconds({size})
+      LEFT JOIN al ON al.ip = m.ip AND al.label = m.label
+      GROUP BY w.ip, w.ws)
+SELECT ip, ws AS window_start, ws + to_seconds({size}) AS window_end, items
+FROM x WHERE len(items) > 1 AND has_alarm
+"""
+
+
+SLIDING_WINDOWS_SQL = alarm_windows_sql(WINDOW_MINUTES, STEP_MINUTES)
+TUMBLING_WINDOWS_SQL = alarm_windows_sql(WINDOW_MINUTES, WINDOW_MINUTES)
+
+BASKETS_SQL = """
+WITH s AS (SELECT line_id,
+                  list_sort(list_distinct(list_filter(list_transform(string_split(line, ','), lambda x: trim(x)),
+                                                      lambda x: x <> ''))) AS items
+           FROM transaction_lines)
+SELECT line_id, items, len(items) AS n_items FROM s WHERE len(items) > 0
+"""
+
+BASKET_ITEM_RANKS_SQL = f"""
+WITH t AS ({BASKETS_SQL}),
+c AS (SELECT item, count(*) AS count FROM (SELECT unnest(items) AS item FROM t) GROUP BY item)
+SELECT item, count, CAST(row_number() OVER (ORDER BY count DESC, item) AS INTEGER) AS rank FROM c
+"""
