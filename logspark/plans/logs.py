@@ -23,7 +23,8 @@ RAW_COLUMNS = ["log_id", "event_time", "ip", "message", "timepartition"]
 
 
 def raw_logs(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, data_dir, "raw_logs", columns)
+    """The raw log store, spread over all cores for the per-row text work."""
+    return read_table(spark, data_dir, "raw_logs", columns, spread=True)
 
 
 def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ SEGMENT_RE = r"^[A-Z]{6}-[0-9]{3}-[A-Z]{3}-CL-SEV[0-9]+$"
 
 def read_multiline_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Program log lines joined back into records."""
-    return X.read_multiline_logs(read_table(spark, data_dir, "program_log_lines"))
+    return X.read_multiline_logs(read_table(spark, data_dir, "program_log_lines", spread=True))
 
 
 def parse_record(text) -> list[Column]:
