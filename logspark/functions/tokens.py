@@ -1,7 +1,11 @@
 """Column expressions for cleaning log messages into token arrays.
 
 Everything here is a native Spark expression (regex, higher-order array
-functions), so it runs inside whole-stage code generation with no Python.
+functions) evaluated in the JVM, with no Python on the data path.
+
+Cleaned tokens are never empty and never contain a space, so a token array
+and its space-joined text determine each other; grouping and distinct run on
+the text, which hashes and sorts faster than an array.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ HEX_RE = r"^[0-9a-fA-Fx]*$"
 IPV4_RE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 SIZE_RE = r"^[0-9kmgb.]*$"
 SIZE_UNIT_ONLY_RE = r"^[kmgb]*$"
+# The four value rules as one pattern (one regex pass per token instead of
+# four); the size rule's "not only units" is a look-ahead.
+VALUE_NOISE_RE = (r"^(?:[0-9.,]*|[0-9a-fA-Fx]*|[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
+                  r"|(?![kmgb]*$)[0-9kmgb.]*)$")
 
 
 def _col(c) -> Column:
@@ -76,7 +84,7 @@ def has_underscore(token) -> Column:
 
 def is_noise(token, drop_underscore: bool = True) -> Column:
     """True when a noise rule drops ``token``."""
-    cond = is_number(token) | is_hex(token) | is_ipv4(token) | is_size(token)
+    cond = _col(token).rlike(VALUE_NOISE_RE)
     if drop_underscore:
         cond = cond | has_underscore(token)
     return cond
@@ -144,3 +152,8 @@ def feature_tokens(feature) -> Column:
 
 def join_tokens(tokens) -> Column:
     return F.array_join(_col(tokens), " ")
+
+
+def split_tokens(text) -> Column:
+    """Inverse of ``join_tokens`` for cleaned tokens."""
+    return F.split(_col(text), " ", -1)

@@ -13,8 +13,6 @@ from logspark.functions import tokens as T
 from logspark.functions.ids import dense_index
 from logspark.functions.times import DATE_RE, day_partition as day_of
 from logspark.operators import dictionary as D
-from logspark.operators.messages import distinct_messages as distinct_arrays
-from logspark.operators.messages import group_messages as group_arrays
 from logspark.operators.messages import message_text
 from logspark.sinks.files import export_text, write_partitions
 from logspark.sources.tables import read_table
@@ -74,12 +72,18 @@ def _cleaned(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFram
 
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-empty cleaned token arrays of the raw logs."""
-    return distinct_arrays(_cleaned(spark, data_dir, ["message"])).select("tokens", "n_tokens")
+    texts = cleaned_message_table(raw_logs(spark, data_dir, ["message", "timepartition"]))
+    return texts.select(T.split_tokens("message").alias("tokens")).withColumn("n_tokens", F.size("tokens"))
 
 
 def group_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows grouped by identical cleaned tokens, with their distinct ids."""
-    return group_arrays(_cleaned(spark, data_dir, ["log_id", "message"]), "log_id")
+    rows = _cleaned(spark, data_dir, ["log_id", "message"])
+    texts = (rows.filter(F.col("tokens").isNotNull() & (F.size("tokens") > 0))
+             .select("log_id", message_text("tokens").alias("text")))
+    return (texts.groupBy("text").agg(F.array_sort(F.collect_set("log_id")).alias("log_ids"),
+                                      F.count(F.lit(1)).alias("n_rows"))
+            .select(T.split_tokens("text").alias("tokens"), "log_ids", "n_rows"))
 
 
 def cleaned_message_table(raw: DataFrame, day_from: str | None = None, day_to: str | None = None,
@@ -95,10 +99,10 @@ def cleaned_message_table(raw: DataFrame, day_from: str | None = None, day_to: s
     if day_to is not None:
         raw = raw.filter(F.col("timepartition") <= day_to)
     tokens = raw.select("timepartition", T.clean_tokens("message").alias("tokens"))
-    tokens = tokens.filter(F.col("tokens").isNotNull() & (F.size("tokens") > 0))
-    keys = ["timepartition", "tokens"] if by_day else ["tokens"]
-    return (tokens.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-            .withColumn("message", message_text("tokens")).drop("tokens"))
+    texts = (tokens.filter(F.col("tokens").isNotNull() & (F.size("tokens") > 0))
+             .select("timepartition", message_text("tokens").alias("message")))
+    keys = ["timepartition", "message"] if by_day else ["message"]
+    return texts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def clean_source_logs(spark: SparkSession, data_dir: str, day_from: str | None = None,
