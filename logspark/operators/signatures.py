@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logspark.functions.ids import dense_index
 from logspark.functions.lcs import lcs_tokens
+from logspark.session import ship_package
 
 SIGNATURE_SCHEMA = "component long, feature array<string>, n_members long"
 
@@ -65,6 +66,7 @@ def cluster_signatures(members: DataFrame, edges: DataFrame) -> DataFrame:
     the previous signature), so one component is folded in one task.  Its
     memory is that component's own tokens and edges.
     """
+    ship_package(members.sparkSession)
     comp = members.select(F.col("id").alias("src"), F.col("component").alias("_c"))
     e = edges.join(comp, "src").select(F.col("_c").alias("component"), "src", "dst")
     m = members.select(F.col("component").alias("component"), F.col("id").alias("id"), F.col("tokens").alias("tokens"))

@@ -35,6 +35,33 @@ def build_session(app_name: str = "logspark", master: str | None = None,
     return builder.getOrCreate()
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``logspark`` importable in the Python workers of this session.
+
+    Python UDFs and ``applyInPandas`` functions are pickled by reference to
+    their module, so every executor must be able to import the package.  The
+    package folder is zipped once per SparkContext and added with
+    ``addPyFile``, which ships it to every executor, including ones started
+    later to replace lost ones.  A cluster that installs the package on its
+    executors loses nothing by this.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="logspark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(folder, "logspark"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
