@@ -98,15 +98,18 @@ def per_ip_alarm_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_precursor_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host, rules whose log labels predict alarm codes in the window."""
-    rules = per_ip_alarm_rules(spark, data_dir)
+    """Per host, rules whose log labels predict alarm codes in the window.
+
+    These are the per-host rules whose consequent is only alarm codes of the
+    host and whose antecedent has none, i.e. each frequent set split into its
+    log labels and its alarm codes, so they are built directly from the
+    itemsets rather than by filtering every split.
+    """
+    itemsets = mine_frequent_itemsets(spark, data_dir)
     alarm_set = (timeline(spark, data_dir).filter(F.col("source") == "alarm")
-                 .groupBy("ip").agg(F.collect_set("label").alias("_alarms")))
-    return (rules.join(alarm_set, "ip")
-            .filter(F.forall("consequent", lambda x: F.array_contains(F.col("_alarms"), x))
-                    & ~F.exists("antecedent", lambda x: F.array_contains(F.col("_alarms"), x)))
-            .withColumn("n_alarm_items", F.size("consequent"))
-            .drop("_alarms"))
+                 .groupBy("ip").agg(F.collect_set("label").alias("class_items")))
+    return (M.class_split_rules(itemsets, alarm_set, MIN_CONFIDENCE, key="ip")
+            .withColumn("n_alarm_items", F.size("consequent")))
 
 
 # ---- item baskets --------------------------------------------------------

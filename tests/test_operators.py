@@ -239,3 +239,30 @@ def test_multiline_records_golden(spark):
     assert got == {("f", 1): (1, "boot", False), ("f", 2): (2, "2014-07-31 15:14:39 1 INFO x  at y", True),
                    ("f", 4): (1, "2014-07-31 15:14:40 2 WARN z", True),
                    ("g", 1): (2, "2014年7月31日 15时14分39秒 xtail", True)}
+
+
+def test_class_split_rules_equal_filtered_rules(spark):
+    rng = random.Random(4)
+    rows = []
+    for g in ["h1", "h2"]:
+        for t in range(rng.randint(3, 10)):
+            rows.append((g, t, sorted(set(rng.choice("abcdeXY") for _ in range(rng.randint(2, 6))))))
+    tx = spark.createDataFrame(rows, "ip string, t long, items array<string>")
+    sets = M.grouped_frequent_itemsets(tx, "ip", ["t"], 0.3)
+    classes = spark.createDataFrame([("h1", ["X", "Y"]), ("h2", ["X", "c"])], "ip string, class_items array<string>")
+    cls = {"h1": {"X", "Y"}, "h2": {"X", "c"}}
+    want = {(r.ip, tuple(r.antecedent), tuple(r.consequent)): (r.support, r.confidence, r.lift)
+            for r in M.association_rules(sets, 0.5, key="ip").collect()
+            if set(r.consequent) <= cls[r.ip] and not set(r.antecedent) & cls[r.ip]}
+    got = {(r.ip, tuple(r.antecedent), tuple(r.consequent)): (r.support, r.confidence, r.lift)
+           for r in M.class_split_rules(sets, classes, 0.5, key="ip").collect()}
+    assert want and got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v)
+
+
+def test_rule_explosion_is_reported(spark):
+    sets = spark.createDataFrame([("h", [f"x{i:02d}" for i in range(40)], 2, 2)],
+                                 "ip string, items array<string>, freq bigint, n_transactions bigint")
+    with pytest.raises(M.RuleExplosion):
+        M.association_rules(sets, 0.5, key="ip")
