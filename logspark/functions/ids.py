@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logspark.session import work_dir
+
 
 def dense_index(df: DataFrame, order_by: list, id_col: str = "id", start: int = 0,
                 num_partitions: int | None = None) -> DataFrame:
@@ -17,9 +19,15 @@ def dense_index(df: DataFrame, order_by: list, id_col: str = "id", start: int =
     one task.  ``order_by`` should be a total order for a stable numbering.
     """
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    work_dir(df.sparkSession)
+    # Written once to the shared checkpoint folder: the partition sizes and
+    # the final join then read the same partitions (a recomputation after a
+    # lost executor could draw other range bounds), and the input is not
+    # recomputed for each of them.
     ordered = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
