@@ -48,7 +48,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     e = _canonical(edges, src, dst).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
+        # Both edge sets are distinct, so they are equal when their sizes
+        # match and one holds no edge of the other; the counts read the
+        # checkpoints, and only rounds of equal size pay for the comparison.
+        same = nxt.count() == e.count() and nxt.exceptAll(e).isEmpty()
         e = nxt
         if same:
             break

@@ -266,3 +266,20 @@ def test_rule_explosion_is_reported(spark):
                                  "ip string, items array<string>, freq bigint, n_transactions bigint")
     with pytest.raises(M.RuleExplosion):
         M.association_rules(sets, 0.5, key="ip")
+
+
+def test_dense_index_is_gap_free_and_stable(spark):
+    from pyspark.sql import functions as F
+
+    from logspark.functions.ids import dense_index
+
+    rng = random.Random(3)
+    keys = [f"k{rng.randint(0, 10**6):07d}" for _ in range(3000)] + ["dup"] * 5 + [""]
+    # Shuffled input spread over many partitions, so range bounds come from a sample.
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, i long").repartition(7)
+    first = dense_index(df, [F.col("key"), F.col("i")], "id", start=1, num_partitions=5)
+    rows = sorted((r.id, r.key, r.i) for r in first.collect())
+    assert [r[0] for r in rows] == list(range(1, len(keys) + 1))
+    assert [(r[1], r[2]) for r in rows] == sorted((k, i) for i, k in enumerate(keys))
+    again = {(r.key, r.i): r.id for r in first.collect()}
+    assert again == {(r[1], r[2]): r[0] for r in rows}
