@@ -283,3 +283,19 @@ def test_dense_index_is_gap_free_and_stable(spark):
     assert [(r[1], r[2]) for r in rows] == sorted((k, i) for i, k in enumerate(keys))
     again = {(r.key, r.i): r.id for r in first.collect()}
     assert again == {(r[1], r[2]): r[0] for r in rows}
+
+
+def test_write_feature_library_keeps_only_the_library(spark, small_dir, tmp_path):
+    import os
+
+    from logspark.plans import train
+    from logspark.session import work_dir
+
+    out = str(tmp_path / "store")
+    before = set(os.listdir(work_dir(spark).replace("file:", "")))
+    train.write_feature_library(spark, small_dir, out)
+    written = spark.read.parquet(f"{out}/feature_library")
+    assert os.listdir(out) == ["feature_library"]
+    assert written.count() == train.train_feature_library(spark, small_dir).count()
+    after = set(os.listdir(work_dir(spark).replace("file:", "")))
+    assert not [d for d in after - before if d.startswith("train-")]
