@@ -3,7 +3,7 @@
 Both labellers work on distinct token arrays, which are far fewer than log
 rows (logs repeat their templates), and join the labels back to the rows.
 The feature library is small and fixed-size; it is broadcast only after its
-row count is checked, otherwise the joins shuffle.
+row count and size are checked, otherwise the joins shuffle.
 """
 
 from __future__ import annotations
@@ -17,9 +17,21 @@ MATCH_RATE = 0.5
 BROADCAST_MAX_ROWS = 200_000
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven small (one count)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+BROADCAST_MAX_BYTES = 64 << 20
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when the table is proven small.
+
+    One aggregate measures the rows and the text length of every column
+    (arrays and structs as their string form, a close stand-in for their
+    size); above either limit the join is left to shuffle.
+    """
+    length = sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(length).alias("b")).first()
+    small = stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def library_tokens(features: DataFrame, label: str = "label", feature: str = "feature") -> DataFrame:

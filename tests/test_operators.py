@@ -299,3 +299,16 @@ def test_write_feature_library_keeps_only_the_library(spark, small_dir, tmp_path
     assert written.count() == train.train_feature_library(spark, small_dir).count()
     after = set(os.listdir(work_dir(spark).replace("file:", "")))
     assert not [d for d in after - before if d.startswith("train-")]
+
+
+def test_maybe_broadcast_checks_rows_and_bytes(spark, capsys):
+    df = spark.createDataFrame([(i, ["tok"] * 50) for i in range(100)], "k long, toks array<string>")
+
+    def hinted(d):
+        capsys.readouterr()
+        d.explain(extended=True)
+        return "strategy=broadcast" in capsys.readouterr().out
+
+    assert hinted(LB.maybe_broadcast(df))
+    assert not hinted(LB.maybe_broadcast(df, max_rows=10))
+    assert not hinted(LB.maybe_broadcast(df, max_bytes=1000))
