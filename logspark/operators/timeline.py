@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspark.functions.times import parse_time
+from logspark.session import work_dir
 
 
 def timeline_events(df: DataFrame, time: str, label: str, key: str = "ip",
@@ -53,6 +54,11 @@ def transactions(timeline: DataFrame, size_minutes: int = 30, step_minutes: int
     at least one label of the host's alarm set.
     """
     size, step = size_minutes * 60, step_minutes * 60
+    # The timeline feeds three branches (events, host bounds, host alarm
+    # codes); writing it once to the shared checkpoint folder replaces three
+    # scans and distinct shuffles of the sources with one.
+    work_dir(timeline.sparkSession)
+    timeline = timeline.checkpoint(eager=True)
     bounds = timeline.groupBy(key).agg(F.min("time").alias("_t0"), F.max("time").alias("_tl"))
     alarm_labels = (timeline.filter(F.col("source") == "alarm").select(key, "label").distinct()
                     .withColumn("_alarm", F.lit(True)))
