@@ -46,9 +46,12 @@ def create_table(spark: SparkSession, name: str, ddl: str, partition_by: list[st
 
 
 def create_like(spark: SparkSession, source: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Create table ``name`` with the schema of ``source``, replacing it if present."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.createDataFrame([], source.schema).write.format(fmt).saveAsTable(name)
+    """Create table ``name`` with the schema of ``source``.
+
+    An existing table of that name is an error: the library never drops a
+    table it did not create, so replacing one is the caller's own DDL.
+    """
+    spark.createDataFrame([], source.schema).write.format(fmt).mode("errorifexists").saveAsTable(name)
 
 
 def append_table(df: DataFrame, name: str) -> None:
@@ -58,11 +61,6 @@ def append_table(df: DataFrame, name: str) -> None:
 
 
 def copy_table(spark: SparkSession, source: DataFrame, name: str) -> None:
-    """Copy rows into a new table with the same schema (created or replaced)."""
+    """Copy rows into a new table with the same schema."""
     create_like(spark, source, name)
     append_table(source, name)
-
-
-def drop_tables(spark: SparkSession, names: list[str]) -> None:
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
