@@ -84,7 +84,7 @@ def write_fp_trees(tree: DataFrame, path: str) -> None:
     """One tree folder and one root-to-leaf path text folder per host."""
     write_parquet(tree, f"{path}/tree", ["ip"])
     (M.fp_paths(tree, key="ip").select("ip", "path_text")
-     .write.mode("overwrite").partitionBy("ip").text(f"{path}/paths"))
+     .write.mode("errorifexists").partitionBy("ip").text(f"{path}/paths"))
 
 
 def mine_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,13 +19,18 @@ def delimited_lines(df: DataFrame, sep: str, columns: list | None = None) -> Dat
 
 
 def export_text(df: DataFrame, path: str, sep: str = ";", columns: list | None = None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as delimited text lines (no header, no quoting)."""
+                mode: str = "errorifexists") -> None:
+    """Write ``df`` as delimited text lines (no header, no quoting).
+
+    An existing ``path`` is an error unless the caller passes another mode.
+    """
     delimited_lines(df, sep, columns).write.mode(mode).text(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet; an existing ``path`` is an error unless the
+    caller passes another mode."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
