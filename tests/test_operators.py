@@ -312,3 +312,31 @@ def test_maybe_broadcast_checks_rows_and_bytes(spark, capsys):
     assert hinted(LB.maybe_broadcast(df))
     assert not hinted(LB.maybe_broadcast(df, max_rows=10))
     assert not hinted(LB.maybe_broadcast(df, max_bytes=1000))
+
+
+def test_stream_restart_writes_each_record_once(spark, tmp_path):
+    import datetime
+
+    from logspark.streaming import labeller as S
+
+    # Made-up bus records and signatures for the test.
+    features = spark.createDataFrame([("L_0", "disk error device"), ("L_1", "user login failed")],
+                                     "label string, feature string")
+
+    def bus_file(folder, records):
+        rows = [(o, "logs", 0, None, [str(o), f"2026-03-05 10:00:{o:02d}", "10.0.0.1", msg, None],
+                 datetime.datetime(2026, 3, 5, 10, 0, o)) for o, msg in records]
+        spark.createDataFrame(rows, S.LOG_STREAM_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in" / folder))
+
+    def run():
+        stream = S.read_log_stream(spark, str(tmp_path / "in" / "*" / "*.parquet"))
+        S.start_label_stream(stream, features, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                             available_now=True).awaitTermination()
+
+    bus_file("a", [(1, "disk error on device sda"), (2, "user login failed for bob")])
+    run()
+    bus_file("b", [(3, "fan speed low"), (4, "disk error on device sdb")])
+    run()
+    run()
+    got = sorted((r.kafka_offset, r.label, r.route) for r in S.read_routes(spark, str(tmp_path / "out")).collect())
+    assert got == [(1, "L_0", "label"), (2, "L_1", "label"), (3, "NoTag", "notag"), (4, "L_0", "label")]
