@@ -98,17 +98,24 @@ def label_by_containment(df: DataFrame, features: DataFrame, tokens: str = "toke
             .withColumn("label", F.when(empty, F.lit("notag")).otherwise(F.coalesce("label", F.lit("")))))
 
 
-def vote_labels(arrays: DataFrame, features: DataFrame, match_rate: float = MATCH_RATE,
-                tokens: str = "tokens") -> DataFrame:
+def vote_index(features: DataFrame) -> DataFrame:
+    """(label, flen, tok): each signature's distinct tokens, broadcast when
+    proven small.  Build it once and pass it to every batch that votes."""
+    lib = library_tokens(features)
+    return maybe_broadcast(lib.select("label", "flen", F.explode(F.array_distinct("ftokens")).alias("tok")))
+
+
+def vote_labels(arrays: DataFrame, features: DataFrame | None, match_rate: float = MATCH_RATE,
+                tokens: str = "tokens", index: DataFrame | None = None) -> DataFrame:
     """(tokens, label) for distinct token arrays by token votes.
 
     hits(L) = token occurrences of the row that are in set(signature L);
     rate = hits / |signature| (repeats counted, so it may exceed 1).  Keep
     the labels with most hits, then highest rate; one left with rate >=
     match_rate gives the label, several give 'Warning', otherwise 'NoTag'.
+    ``index`` (from ``vote_index``) replaces ``features`` when given.
     """
-    lib = library_tokens(features)
-    index = maybe_broadcast(lib.select("label", "flen", F.explode(F.array_distinct("ftokens")).alias("tok")))
+    index = index if index is not None else vote_index(features)
     rows = arrays.select(tokens).filter(F.col(tokens).isNotNull() & (F.size(tokens) > 0)).distinct()
     hits = (rows.select(tokens, F.explode(tokens).alias("tok"))
             .join(index, "tok")
@@ -123,10 +130,10 @@ def vote_labels(arrays: DataFrame, features: DataFrame, match_rate: float = MATC
     return rows.join(decided, tokens, "left").select(tokens, F.coalesce("label", F.lit("NoTag")).alias("label"))
 
 
-def label_by_votes(df: DataFrame, features: DataFrame, match_rate: float = MATCH_RATE,
-                   tokens: str = "tokens") -> DataFrame:
+def label_by_votes(df: DataFrame, features: DataFrame | None, match_rate: float = MATCH_RATE,
+                   tokens: str = "tokens", index: DataFrame | None = None) -> DataFrame:
     """Add the vote ``label`` to every row; null or empty tokens give 'NoTag'."""
-    labels = vote_labels(df, features, match_rate, tokens)
+    labels = vote_labels(df, features, match_rate, tokens, index)
     return (df.join(labels, tokens, "left")
             .withColumn("label", F.coalesce("label", F.lit("NoTag"))))
 
