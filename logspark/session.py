@@ -45,8 +45,10 @@ def ship_package(spark: SparkSession) -> None:
     their module, so every executor must be able to import the package.  The
     package folder is zipped once per SparkContext and added with
     ``addPyFile``, which ships it to every executor, including ones started
-    later to replace lost ones.  A cluster that installs the package on its
-    executors loses nothing by this.
+    later to replace lost ones.  The archive is code, not data: the driver
+    serves it for the life of the application and executors fetch their own
+    copies, so no executor depends on another machine's disk.  A cluster that
+    installs the package on its executors loses nothing by this.
     """
     sc = spark.sparkContext
     key = sc.applicationId
