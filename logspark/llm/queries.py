@@ -5,10 +5,14 @@ Every function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm import mixing, quality, secret_scan, sharding, simhash
+from logspark.llm import mixing, quality, secret_scan, sharding, simhash, token_files, warc
+from logspark.llm.common import written
+from logspark.session import new_subdir
 from logspark.sources.tables import read_table
 
 
@@ -48,3 +52,29 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and verdict, its host's record included."""
     return quality.judge(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size and digest, and what it revisits."""
+    path = f"{new_subdir(spark, 'archive')}/warc"
+    warc.write_captures(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]), path)
+    records = warc.read_records(spark, path).select(
+        "*", F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("sha1")).drop("payload")
+    captures = written(warc.assemble(written(records, "records")).select(
+        "capture_id", F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), F.col("response.type").alias("record_type"),
+        F.col("response.bytes").alias("bytes"), F.col("response.sha1").alias("sha1"), F.col("response.refers_to").alias("_to")), "captures")
+    held = captures.filter(F.col("record_type") == "response").select(
+        F.col("capture_id").alias("_held"), F.col("page_id").alias("refers_to"), F.col("bytes").alias("_bytes"), F.col("sha1").alias("_sha1"))
+    return captures.join(held, F.col("_to") == F.col("_held"), "left").select(
+        "page_id", F.coalesce("_bytes", "bytes").alias("payload_bytes"), F.coalesce("_sha1", "sha1").alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def packed_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token ids, written to compact files and read back: their place, number and checksum."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = new_subdir(spark, "token-files")
+    tokens = written(token_files.tokenize(read_table(spark, data_dir, "documents", ["doc_id", "text"]), tokenizer, 1), "tokens")
+    token_files.write_token_files(tokens, path)
+    found = written(token_files.read_token_files(spark, path).drop("ids"), "found")
+    return token_files.with_global_starts(found).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
