@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm import mixing, quality, secret_scan, sharding, simhash, token_files, warc
+from logspark.llm import embeddings, mixing, quality, secret_scan, sharding, simhash, token_files, warc
 from logspark.llm.common import written
 from logspark.session import new_subdir
 from logspark.sources.tables import read_table
@@ -78,3 +78,8 @@ def packed_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     token_files.write_token_files(tokens, path)
     found = written(token_files.read_token_files(spark, path).drop("ids"), "found")
     return token_files.with_global_starts(found).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and its class."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]))
