@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm import embeddings, mixing, quality, secret_scan, sharding, simhash, token_files, warc
+from logspark.llm import embeddings, mixing, piece_tokenizer, quality, secret_scan, sharding, simhash, token_files, warc
 from logspark.llm.common import written
 from logspark.session import new_subdir
 from logspark.sources.tables import read_table
@@ -83,3 +83,9 @@ def packed_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near-duplicates and its class."""
     return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_tokenizer.encode(read_table(spark, data_dir, "documents", ["doc_id", "text"]), model)
