@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm import embeddings, mixing, piece_tokenizer, quality, secret_scan, sharding, simhash, token_files, warc
+from logspark.llm import embeddings, language_model, mixing, piece_tokenizer, quality, secret_scan, sharding, simhash, token_files, warc
 from logspark.llm.common import written
 from logspark.session import new_subdir
 from logspark.sources.tables import read_table
@@ -89,3 +89,8 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Every document's SentencePiece ids, and whether they decode to its text."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_tokenizer.encode(read_table(spark, data_dir, "documents", ["doc_id", "text"]), model)
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a bigram model of the corpus, and under plain word frequencies."""
+    return language_model.score(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -227,3 +227,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (prints.join(classes, F.col("fingerprint") == F.col("_print"), "left")
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")))
+
+
+def keep_representatives(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """One row of ``docs`` for each class that ``near_duplicates`` found, and all rows with a null id.
+
+    The row with the class's smallest id stays; of rows that repeat that id,
+    one stays.
+    """
+    classes = written(classes.select(F.col(id_col).alias("_id"), "component_id"), "classes")
+    # Both lists are short next to the documents, and broadcast when small,
+    # so the texts are shuffled only where many documents go.
+    others = written(classes.filter(F.col("_id") != F.col("component_id")).select("_id").distinct(), "others")
+    repeated = written(classes.filter(F.col("_id") == F.col("component_id")).groupBy("_id").agg(F.count(F.lit(1)).alias("n"))
+                       .filter("n > 1").select("_id"), "repeated")
+    kept = docs.join(others, F.col(id_col) == F.col("_id"), "left_anti")
+    again = kept.join(repeated, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col])
+    return kept.join(repeated, F.col(id_col) == F.col("_id"), "left_anti").unionByName(again)
