@@ -39,14 +39,14 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id", src: str = "src",
-                         dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+                         dst: str = "dst") -> DataFrame:
     """(vertex, component): component is the smallest vertex id reachable.
 
     Isolated vertices are their own component.
     """
     work_dir(vertices.sparkSession)
     e = _canonical(edges, src, dst).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         # Both edge sets are distinct, so they are equal when their sizes
         # match and one holds no edge of the other; the counts read the
@@ -55,8 +55,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
         e = nxt
         if same:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged: every edge joins a vertex to the smallest vertex of its star.
     parent = e.groupBy("a").agg(F.min("b").alias("component"))
     return (vertices.select(F.col(vertex)).distinct()

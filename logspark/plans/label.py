@@ -32,9 +32,13 @@ def label_logs_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(*LABELLED_COLUMNS)
 
 
-def write_labelled_logs(labelled: DataFrame, path: str) -> None:
-    """Store labelled rows partitioned by timepartition (repeat-safe per day)."""
-    write_partitions(labelled.select(*LABELLED_COLUMNS), path, ["timepartition"])
+def write_labelled_logs(labelled: DataFrame, path: str, run_id: str) -> None:
+    """Append labelled rows to the stored table, partitioned by timepartition and run.
+
+    Rows of other runs stay.  A run that is repeated under its ``run_id``
+    replaces its own rows of each day, so a retry leaves no duplicates.
+    """
+    write_partitions(labelled.select(*LABELLED_COLUMNS).withColumn("run_id", F.lit(run_id)), path, ["timepartition", "run_id"])
 
 
 def label_logs_votes(spark: SparkSession, data_dir: str) -> DataFrame:

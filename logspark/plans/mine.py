@@ -17,7 +17,6 @@ from logspark.sources.tables import read_table
 
 WINDOW_MINUTES = 30
 STEP_MINUTES = 10
-HOST_SUPPORT = 0.6
 BASKET_SUPPORT = 0.05
 MIN_CONFIDENCE = 0.5
 
@@ -87,29 +86,11 @@ def write_fp_trees(tree: DataFrame, path: str) -> None:
      .write.mode("errorifexists").partitionBy("ip").text(f"{path}/paths"))
 
 
-def mine_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host, label itemsets of alarm windows at support 0.6."""
-    return M.grouped_frequent_itemsets(sliding_transactions(spark, data_dir), "ip", ["window_start"], HOST_SUPPORT)
-
-
-def per_ip_alarm_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host, association rules with any-size consequent."""
-    return M.association_rules(mine_frequent_itemsets(spark, data_dir), MIN_CONFIDENCE, key="ip")
-
-
-def alarm_precursor_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host, rules whose log labels predict alarm codes in the window.
-
-    These are the per-host rules whose consequent is only alarm codes of the
-    host and whose antecedent has none, i.e. each frequent set split into its
-    log labels and its alarm codes, so they are built directly from the
-    itemsets rather than by filtering every split.
-    """
-    itemsets = mine_frequent_itemsets(spark, data_dir)
-    alarm_set = (timeline(spark, data_dir).filter(F.col("source") == "alarm")
-                 .groupBy("ip").agg(F.collect_set("label").alias("class_items")))
-    return (M.class_split_rules(itemsets, alarm_set, MIN_CONFIDENCE, key="ip")
-            .withColumn("n_alarm_items", F.size("consequent")))
+def alarm_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, how strongly each log label goes with each alarm code in the same alarm window."""
+    alarms = (timeline(spark, data_dir).filter(F.col("source") == "alarm")
+              .select("ip", F.col("label").alias("alarm")).distinct())
+    return M.item_pairs(sliding_transactions(spark, data_dir), alarms, "ip")
 
 
 # ---- item baskets --------------------------------------------------------

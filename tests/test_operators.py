@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from logspark.functions import tokens as T
 from logspark.functions.lcs import lcs_length, lcs_tokens
@@ -192,7 +193,7 @@ def test_read_transactions_and_fp_tree_golden(spark):
 
 def test_association_rules_golden(spark):
     tx = read_transactions(spark.createDataFrame(BASKETS, "line_id long, line string"))
-    sets = M.grouped_frequent_itemsets(tx, None, ["line_id"], 0.25)
+    sets = M.frequent_itemsets(tx, 0.25).withColumn("n_transactions", F.lit(tx.count()))
     rules = {(tuple(r.antecedent), tuple(r.consequent)): (r.support, r.confidence, r.lift)
              for r in M.association_rules(sets, 0.5).collect()}
     assert rules[(("c",), ("a",))] == pytest.approx((0.5, 1.0, 4 / 3))
@@ -201,35 +202,6 @@ def test_association_rules_golden(spark):
     assert fp == {tuple(r.items): r.freq for r in sets.collect()}
 
 
-def test_grouped_itemsets_equal_brute_force(spark):
-    rng = random.Random(9)
-    rows = []
-    for g in ["h1", "h2", "h3"]:
-        for t in range(rng.randint(2, 12)):
-            rows.append((g, t, sorted(set(rng.choice("abcdef") for _ in range(rng.randint(1, 5))))))
-    tx = spark.createDataFrame(rows, "ip string, t long, items array<string>")
-    got = {(r.ip, tuple(r.items)): r.freq for r in M.grouped_frequent_itemsets(tx, "ip", ["t"], 0.6).collect()}
-    want = {}
-    import math
-    for g in {r[0] for r in rows}:
-        txs = [set(r[2]) for r in rows if r[0] == g]
-        need = math.ceil(0.6 * len(txs))
-        items = sorted(set().union(*txs))
-        for k in range(1, len(items) + 1):
-            for combo in itertools.combinations(items, k):
-                f = sum(1 for t in txs if set(combo) <= t)
-                if f >= need:
-                    want[(g, combo)] = f
-    assert got == want
-
-
-def test_itemset_explosion_is_reported(spark):
-    rows = [("h", 0, [f"x{i:02d}" for i in range(40)]), ("h", 1, [f"x{i:02d}" for i in range(40)])]
-    tx = spark.createDataFrame(rows, "ip string, t long, items array<string>")
-    with pytest.raises(M.ItemsetExplosion):
-        M.grouped_frequent_itemsets(tx, "ip", ["t"], 0.6)
-
-
 def test_multiline_records_golden(spark):
     lines = [("f", 1, "boot"), ("f", 2, "2014-07-31 15:14:39 1 INFO x"), ("f", 3, "  at y"),
              ("f", 4, "2014-07-31 15:14:40 2 WARN z"), ("g", 1, "2014年7月31日 15时14分39秒 x"), ("g", 2, "tail")]
@@ -241,33 +213,6 @@ def test_multiline_records_golden(spark):
                    ("g", 1): (2, "2014年7月31日 15时14分39秒 xtail", True)}
 
 
-def test_class_split_rules_equal_filtered_rules(spark):
-    rng = random.Random(4)
-    rows = []
-    for g in ["h1", "h2"]:
-        for t in range(rng.randint(3, 10)):
-            rows.append((g, t, sorted(set(rng.choice("abcdeXY") for _ in range(rng.randint(2, 6))))))
-    tx = spark.createDataFrame(rows, "ip string, t long, items array<string>")
-    sets = M.grouped_frequent_itemsets(tx, "ip", ["t"], 0.3)
-    classes = spark.createDataFrame([("h1", ["X", "Y"]), ("h2", ["X", "c"])], "ip string, class_items array<string>")
-    cls = {"h1": {"X", "Y"}, "h2": {"X", "c"}}
-    want = {(r.ip, tuple(r.antecedent), tuple(r.consequent)): (r.support, r.confidence, r.lift)
-            for r in M.association_rules(sets, 0.5, key="ip").collect()
-            if set(r.consequent) <= cls[r.ip] and not set(r.antecedent) & cls[r.ip]}
-    got = {(r.ip, tuple(r.antecedent), tuple(r.consequent)): (r.support, r.confidence, r.lift)
-           for r in M.class_split_rules(sets, classes, 0.5, key="ip").collect()}
-    assert want and got.keys() == want.keys()
-    for k, v in want.items():
-        assert got[k] == pytest.approx(v)
-
-
-def test_rule_explosion_is_reported(spark):
-    sets = spark.createDataFrame([("h", [f"x{i:02d}" for i in range(40)], 2, 2)],
-                                 "ip string, items array<string>, freq bigint, n_transactions bigint")
-    with pytest.raises(M.RuleExplosion):
-        M.association_rules(sets, 0.5, key="ip")
-
-
 def test_dense_index_is_gap_free_and_stable(spark):
     from pyspark.sql import functions as F
 
@@ -340,3 +285,43 @@ def test_stream_restart_writes_each_record_once(spark, tmp_path):
     run()
     got = sorted((r.kafka_offset, r.label, r.route) for r in S.read_routes(spark, str(tmp_path / "out")).collect())
     assert got == [(1, "L_0", "label"), (2, "L_1", "label"), (3, "NoTag", "notag"), (4, "L_0", "label")]
+
+
+def test_rules_equal_all_splits(spark):
+    rng = random.Random(11)
+    baskets = [sorted(rng.sample("abcdef", rng.randint(1, 5))) for _ in range(40)]
+    sets = M.frequent_itemsets(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), 0.1).withColumn("n_transactions", F.lit(40))
+    freq = {tuple(r.items): r.freq for r in sets.collect()}
+    want = {(x, tuple(sorted(set(s) - set(x)))): f / freq[x] for s, f in freq.items() for k in range(1, len(s))
+            for x in itertools.combinations(s, k) if f / freq[x] >= 0.5}
+    got = [((tuple(r.antecedent), tuple(r.consequent)), r.confidence) for r in M.association_rules(sets, 0.5).collect()]
+    assert len(got) == len(want) and dict(got) == pytest.approx(want)
+
+
+def test_alarm_label_pairs_equal_brute_force(spark):
+    rng = random.Random(12)
+    windows = [("x", ["A", "x"]), ("x", ["A", "x", "y"]), ("x", ["A", "B", "y"])]
+    windows += [(rng.choice("pq"), sorted(rng.sample("ABCdefg", rng.randint(1, 6)))) for _ in range(80)]
+    alarms = {(ip, i) for ip, items in windows for i in items if i.isupper() and (ip, i) != ("q", "C")}  # on q, C is a log label
+    got = {(r.ip, r.label, r.alarm): (r.n_both, r.support, r.confidence, r.lift) for r in M.item_pairs(
+        spark.createDataFrame(windows, "ip string, items array<string>"), spark.createDataFrame(list(alarms), "ip string, alarm string"), "ip").collect()}
+    assert got["x", "x", "A"] == pytest.approx((2, 2 / 3, 1, 1)) and got["x", "y", "B"] == pytest.approx((1, 1 / 3, 0.5, 1.5))
+    want = {}
+    for ip in "xpq":
+        own = [set(items) for i, items in windows if i == ip]
+        for a, b in itertools.product(sorted(set().union(*own)), repeat=2):
+            both = sum({a, b} <= w for w in own)
+            if both and (ip, b) in alarms and (ip, a) not in alarms:
+                na, nb = sum(a in w for w in own), sum(b in w for w in own)
+                want[ip, a, b] = (both, both / len(own), both / na, both / na * len(own) / nb)
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_labelled_rows_are_appended_and_retries_replace_their_own(spark, tmp_path):
+    from logspark.plans.label import write_labelled_logs
+    columns = "log_id long, label string, event_time string, ip string, message string, timepartition string"
+    first = spark.createDataFrame([(1, "L_1", "", "", "", "2026-03-02"), (2, "L_1", "", "", "", "2026-03-03")], columns)
+    second = spark.createDataFrame([(3, "L_2", "", "", "", "2026-03-02")], columns)
+    for rows, run in ((first, "a"), (second, "b"), (second, "b")):
+        write_labelled_logs(rows, f"{tmp_path}/labelled", run)
+    assert sorted(r.log_id for r in spark.read.parquet(f"{tmp_path}/labelled").collect()) == [1, 2, 3]
