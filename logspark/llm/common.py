@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +17,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet to the shared work folder and read again.
 
     Later steps neither recompute it nor depend on the executor that made it,
     and the planner knows its true size, so it broadcasts it only when small.
     """
     path = f"{new_subdir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 
@@ -43,3 +46,12 @@ def word_count(text) -> Column:
     """Number of words in a text column; null counts as an empty text."""
     trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{GAP}|{GAP}$", "")
     return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, GAP))).cast("long")
+
+
+def in_parts(batches: Iterator[pd.DataFrame], column: str, chars: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in parts of about ``chars`` characters of ``column``, to bound what a step holds at once."""
+    for batch in batches:
+        if len(batch):
+            number = (batch[column].str.len().fillna(0).cumsum() // chars).to_numpy()
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(number)) + 1):
+                yield batch.iloc[rows]

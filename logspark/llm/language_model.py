@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logspark.llm.common import written
+from logspark.llm.common import in_parts, written
 from logspark.session import ship_package
 
 BITS = 20
@@ -45,16 +45,14 @@ def fold(doc_id) -> int:
     return 0 if part == HELD_OUT else 2 if part == DEVELOPMENT else 1
 
 
-def _hashed(batches: Iterator[pd.DataFrame], rows: int = 2000):
+def _hashed(batches: Iterator[pd.DataFrame]):
     """(ids, folds, ends, hashes): the word hashes of some documents; text i's end token is at ends[i]."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            part = batch.iloc[at:at + rows]
-            texts = [[*(t or "").encode().lower().split(), END] for t in part["text"]]
-            ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) - 1
-            ids = [None if pd.isna(i) else int(i) for i in part["id"]]
-            yield part["id"], np.array([fold(i) for i in ids], np.int64), ends, np.fromiter(
-                map(xxhash.xxh64_intdigest, chain.from_iterable(texts)), np.uint64, int(ends[-1]) + 1)
+    for part in in_parts(batches, "text"):
+        texts = [[*(t or "").encode().lower().split(), END] for t in part["text"]]
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) - 1
+        ids = [None if pd.isna(i) else int(i) for i in part["id"]]
+        yield part["id"], np.array([fold(i) for i in ids], np.int64), ends, np.fromiter(
+            map(xxhash.xxh64_intdigest, chain.from_iterable(texts)), np.uint64, int(ends[-1]) + 1)
 
 
 def _count_words(batches):
