@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logspark.llm.common import in_parts
 from logspark.llm.pieces import PieceCache
 from logspark.session import ship_package
 
@@ -124,7 +125,7 @@ def load(model_file: str) -> PieceTokenizer:
     return _loaded[model_file]
 
 
-def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", rows: int = 1000) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, ids, n_tokens, round_trip) for every row of ``docs``.
 
     ``round_trip`` tells whether the ids decode to the very text; a null text
@@ -134,13 +135,11 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     """
     def of(batches):
         tokenizer = load(model_file)
-        for batch in batches:
-            for at in range(0, len(batch), rows):
-                part = batch.iloc[at:at + rows]
-                texts = [t or "" for t in part["text"]]
-                ids = tokenizer.encode(texts)
-                yield pd.DataFrame({"id": part["id"], "ids": ids, "n_tokens": list(map(len, ids)),
-                                    "round_trip": [tokenizer.decode(x) == t for x, t in zip(ids, texts)]})
+        for part in in_parts(batches, "text"):
+            texts = [t or "" for t in part["text"]]
+            ids = tokenizer.encode(texts)
+            yield pd.DataFrame({"id": part["id"], "ids": ids, "n_tokens": list(map(len, ids)),
+                                "round_trip": [tokenizer.decode(x) == t for x, t in zip(ids, texts)]})
 
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()

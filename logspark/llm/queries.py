@@ -74,9 +74,9 @@ def packed_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Every document's token ids, written to compact files and read back: their place, number and checksum."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = new_subdir(spark, "token-files")
-    tokens = written(token_files.tokenize(read_table(spark, data_dir, "documents", ["doc_id", "text"]), tokenizer, 1), "tokens")
-    token_files.write_token_files(tokens, path)
-    found = written(token_files.read_token_files(spark, path).drop("ids"), "found")
+    tokens = written(token_files.tokenize(read_table(spark, data_dir, "documents", ["doc_id", "text"]), tokenizer, 1), "tokens", "zstd")
+    token_files.write_token_files(tokens, path, token_files.id_type(tokenizer))
+    found = written(token_files.read_token_files(spark, path, with_ids=False), "found")
     return token_files.with_global_starts(found).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
 
 

@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logspark.llm.binary_files import read_files, write_blocks
-from logspark.llm.common import written
+from logspark.llm.common import in_parts, written
 from logspark.llm.pieces import PieceCache
 from logspark.session import ship_package
 
 HEADER = "<4sIQQ"
 MAGIC = b"RNK1"
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # of the four ids of each control byte
+BLOCK_IDS = 1 << 20
 _encoders: dict[str, PieceCache] = {}
 
 
@@ -47,8 +48,24 @@ def word_encoder(tokenizer_file: str) -> PieceCache:
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         (mark,) = tokenizer.encode("\x01", add_special_tokens=False).ids
+        stops = {x.encode(): tokenizer.encode(x, add_special_tokens=False).ids for x in ".,"}
 
         def encode(words: list[bytes]) -> list[list[int]]:
+            """Runs of ASCII letters are whole to the tokenizer's splitting rule, so the bare model can take them."""
+            found, rest, split = [], [], tokenizer.model.tokenize
+            for i, w in enumerate(words):
+                if w.isalpha():
+                    found.append([t.id for t in split(w.decode().lower())])
+                elif w[-1:] in stops and w[:-1].isalpha():
+                    found.append([t.id for t in split(w[:-1].decode().lower())] + stops[w[-1:]])
+                else:
+                    found.append(None)
+                    rest.append(i)
+            for i, ids in zip(rest, encode_any([words[i] for i in rest])):
+                found[i] = ids
+            return found
+
+        def encode_any(words: list[bytes]) -> list[list[int]]:
             texts = [w.decode() for w in words]
             groups = [texts[i:i + 256] for i in range(0, len(texts), 256)]
             found = []
@@ -64,18 +81,25 @@ def word_encoder(tokenizer_file: str) -> PieceCache:
     return _encoders[tokenizer_file]
 
 
+def id_type(tokenizer_file: str) -> str:
+    """The smallest numpy type that holds all of a tokenizer's ids."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ids): the ids of every whole text as little-endian int32 bytes, ``end_id`` last; null is empty."""
+    """(id, ids): the ids of every whole text as bytes of ``id_type``, ``end_id`` last; a null text is empty."""
+    kind = id_type(tokenizer_file)
+
     def encode(batches):
         words = word_encoder(tokenizer_file)
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at:at + 2000]
-                flat, counts = words.ids([(t or "").encode().split() for t in part["text"]])
-                ends = np.cumsum(counts)
-                flat = np.insert(flat, ends, end_id).astype("<i4")
-                cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).tolist()
-                yield pd.DataFrame({"id": part["id"], "ids": [flat[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
+        for part in in_parts(batches, "text"):
+            flat, counts = words.ids([(t or "").encode().split() for t in part["text"]])
+            ends = np.cumsum(counts)
+            flat = np.insert(flat, ends, end_id).astype(kind)
+            cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).tolist()
+            yield pd.DataFrame({"id": part["id"], "ids": [flat[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
 
     ship_package(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(encode, "id long, ids binary")
@@ -99,21 +123,20 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write ``tokens`` (id, ids as int32 bytes) to the new folder ``path``.
+def write_token_files(tokens: DataFrame, path: str, kind: str) -> None:
+    """Write ``tokens`` (id, ids as bytes of the numpy type ``kind``) to the new folder ``path``.
 
     Reads ``tokens`` three times; give it as a stored table.  Rows that share
     an id are all kept, next to each other; null ids come first.
     """
-    spark = tokens.sparkSession
+    spark, size = tokens.sparkSession, np.dtype(kind).itemsize
 
     def count(batches):
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, "<i4"))
-                total = np.pad(total, (0, max(0, len(found) - len(total))))
-                total[:len(found)] += found
+        for part in in_parts(batches, "ids", size * BLOCK_IDS):
+            found = np.bincount(np.frombuffer(b"".join(part["ids"]), kind))
+            total = np.pad(total, (0, max(0, len(found) - len(total))))
+            total[:len(found)] += found
         used = np.flatnonzero(total)
         yield pd.DataFrame({"token": used, "n": total[used]})
 
@@ -126,11 +149,9 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     rank[by_rank] = np.arange(len(by_rank))
 
     def blocks(batches):
-        for batch in batches:
-            if not len(batch):
-                continue
-            sizes = (batch["ids"].str.len() // 4).to_numpy("<u4")
-            control, data = pack(rank[np.frombuffer(b"".join(batch["ids"]), "<i4")])
+        for batch in in_parts(batches, "ids", size * BLOCK_IDS):
+            sizes = (batch["ids"].str.len() // size).to_numpy("<u4")
+            control, data = pack(rank[np.frombuffer(b"".join(batch["ids"]), kind)])
             block = b"".join([struct.pack(HEADER, MAGIC, len(batch), int(sizes.sum()), len(data)),
                               batch["id"].fillna(0).to_numpy("<i8").tobytes(), batch["id"].isna().to_numpy(np.uint8).tobytes(),
                               sizes.tobytes(), control, data])
@@ -160,11 +181,12 @@ def parse_blocks(content: bytes, by_rank: np.ndarray):
         at += 1
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(id, start, n_tokens, ids_crc32, ids) per document, read back from the files.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """(file, id, start, n_tokens, ids_crc32, ids) per document, read back from the files.
 
-    ``start`` is the number of ids of all documents before it; ``ids`` are
+    ``start`` is the number of ids before it in its file; ``ids`` are
     little-endian uint32 bytes, and ``ids_crc32`` is their CRC-32.
+    ``with_ids=False`` leaves the ids out.
     """
     rows = spark.read.parquet(f"{path}/ranks").collect()
     by_rank = np.array(rows[0].ids, "<u4")
@@ -176,15 +198,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 for ids, nulls, sizes, flat in parse_blocks(content, by_rank):
                     cuts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
                     parts = [flat[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
-                    yield pd.DataFrame({"file": os.path.basename(name), "id": pd.Series(ids, dtype="Int64").mask(nulls == 1),
-                                        "start": before + cuts[:-1], "n_tokens": sizes.astype(np.int64),
-                                        "ids_crc32": [zlib.crc32(p) for p in parts], "ids": parts})
+                    rows = pd.DataFrame({"file": os.path.basename(name), "id": pd.Series(ids, dtype="Int64").mask(nulls == 1),
+                                         "start": before + cuts[:-1], "n_tokens": sizes.astype(np.int64), "ids_crc32": list(map(zlib.crc32, parts))})
+                    yield rows.assign(ids=parts) if with_ids else rows
                     before += int(cuts[-1])
 
     ship_package(spark)
-    schema = "file string, id long, start long, n_tokens long, ids_crc32 long"
-    found = read_files(spark, f"{path}/ids").mapInPandas(read, f"{schema}, ids binary")
-    return found
+    schema = "file string, id long, start long, n_tokens long, ids_crc32 long" + (", ids binary" if with_ids else "")
+    return read_files(spark, f"{path}/ids").mapInPandas(read, schema)
 
 
 def with_global_starts(found: DataFrame) -> DataFrame:
