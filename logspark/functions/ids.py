@@ -17,14 +17,14 @@ def dense_index(df: DataFrame, order_by: list, id_col: str = "id", start: int =
     (one row per partition, so tiny) turns it into a global number.  Unlike
     ``row_number()`` over an unpartitioned window, no step moves all rows to
     one task.  ``order_by`` should be a total order for a stable numbering.
+    Without ``num_partitions`` the session's shuffle settings size the ranges.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     work_dir(df.sparkSession)
     # Written once to the shared checkpoint folder: the partition sizes and
     # the final join then read the same partitions (a recomputation after a
     # lost executor could draw other range bounds), and the input is not
     # recomputed for each of them.
-    ordered = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ordered = (df.repartitionByRange(*([num_partitions] if num_partitions else []), *order_by).sortWithinPartitions(*order_by)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))

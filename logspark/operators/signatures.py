@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from logspark.functions.ids import dense_index
 from logspark.functions.lcs import lcs_tokens
-from logspark.session import ship_package
+from logspark.session import ship_package, work_dir
 
+FOLD_IDS = 4096
 SIGNATURE_SCHEMA = "component long, feature array<string>, n_members long"
 
 
@@ -75,6 +76,33 @@ def cluster_signatures(members: DataFrame, edges: DataFrame) -> DataFrame:
             .applyInPandas(_fold_group, SIGNATURE_SCHEMA))
 
 
+def _fold_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("id")
+    sig = fold_signature(dict(enumerate(rows["tokens"])), list(range(len(rows))))
+    return pd.DataFrame({"component": rows["component"].iloc[:1].to_numpy(), "id": [int(rows["id"].iloc[0]) // FOLD_IDS],
+                         "tokens": [sig]})
+
+
+def template_signatures(members: DataFrame) -> DataFrame:
+    """(component, feature): a common subsequence of all members of each component.
+
+    ``members``: (component, id, tokens), ids unique and from 0 on.  Ranges of
+    ``FOLD_IDS`` ids are folded in parallel, then ranges of the results, until
+    one is left per component, so no task gets more than ``FOLD_IDS`` rows of
+    a component.  Which of several equally long subsequences remains follows
+    the order of the ids.
+    """
+    ship_package(members.sparkSession)
+    work_dir(members.sparkSession)
+    rows = members.select("component", F.col("id").cast("long").alias("id"), "tokens")
+    top = rows.agg(F.max("id")).first()[0]
+    while top:
+        rows = (rows.groupBy("component", F.expr(f"id div {FOLD_IDS}")).applyInPandas(
+            _fold_rows, "component long, id long, tokens array<string>").checkpoint(eager=True))
+        top //= FOLD_IDS
+    return rows.select("component", F.col("tokens").alias("feature"))
+
+
 def name_clusters(components: DataFrame, order_col: str, offset=0, prefix: str = "L_") -> DataFrame:
     """Label every component ``prefix + (rank + offset)``, rank from 0 by ``order_col``.
 

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspark.functions import tokens as T
+from logspark.functions.times import cut_fraction, parse_time
 from logspark.operators import labeling as LB
+from logspark.operators.timeline import timeline_events
 from logspark.plans.logs import RAW_COLUMNS, raw_logs
-from logspark.plans.train import merge_by_lcs
-from logspark.sinks.files import export_text, write_partitions
+from logspark.plans.train import merged_messages, write_feature_library
+from logspark.session import new_subdir, work_dir
+from logspark.sinks.files import export_text, write_parquet, write_partitions
 from logspark.sources.tables import read_table
+from logspark.sources.text import load_alarms
 
+LABELLED_SCHEMA = "log_id long, label string, event_time string, ip string, message string, timepartition string"
 LABELLED_COLUMNS = ["log_id", "label", "event_time", "ip", "message", "timepartition"]
 
 
@@ -26,10 +31,14 @@ def _tokens_of_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_logs(spark, data_dir, RAW_COLUMNS).withColumn("tokens", T.clean_tokens("message"))
 
 
+def label_rows(spark: SparkSession, data_dir: str, library: DataFrame) -> DataFrame:
+    """Every raw row with the longest signature of ``library`` contained in its tokens."""
+    return LB.label_by_containment(_tokens_of_raw(spark, data_dir), library).select(*LABELLED_COLUMNS)
+
+
 def label_logs_containment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with the longest signature contained in its tokens."""
-    labelled = LB.label_by_containment(_tokens_of_raw(spark, data_dir), features(spark, data_dir))
-    return labelled.select(*LABELLED_COLUMNS)
+    """Every raw row with the longest stored signature contained in its tokens."""
+    return label_rows(spark, data_dir, features(spark, data_dir))
 
 
 def write_labelled_logs(labelled: DataFrame, path: str, run_id: str) -> None:
@@ -41,6 +50,23 @@ def write_labelled_logs(labelled: DataFrame, path: str, run_id: str) -> None:
     write_partitions(labelled.select(*LABELLED_COLUMNS).withColumn("run_id", F.lit(run_id)), path, ["timepartition", "run_id"])
 
 
+def write_training_labels(spark: SparkSession, data_dir: str, path: str, run_id: str) -> None:
+    """Train a library from the raw logs, store it in ``path`` and append the raw rows labelled by it."""
+    write_feature_library(spark, data_dir, path)
+    labelled = label_rows(spark, data_dir, features(spark, path))
+    write_labelled_logs(labelled, f"{path}/labelled_logs", run_id)
+
+
+def train_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row labelled by the library that the raw logs themselves give, with the signature that matched."""
+    path = new_subdir(spark, "trained")
+    write_training_labels(spark, data_dir, path, "first")
+    library = features(spark, path).select("label", T.feature_tokens("feature").alias("feature"))
+    rows = spark.read.schema(LABELLED_SCHEMA).parquet(f"{path}/labelled_logs")
+    return (rows.join(library, "label", "left")
+            .select("log_id", "event_time", "ip", "message", "timepartition", "label", "feature"))
+
+
 def label_logs_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row labelled by token votes (Warning for ties, NoTag below the rate)."""
     labelled = LB.label_by_votes(_tokens_of_raw(spark, data_dir), features(spark, data_dir))
@@ -86,6 +112,72 @@ def unmatched_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(T.join_tokens("tokens").alias("message"), "n_rows", "n_hosts", "first_day", "last_day"))
 
 
+def signature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signature, the raw rows it labels by containment, by votes and by both.
+
+    Shows where the two labellers disagree and which signatures are never used.
+    """
+    work_dir(spark)
+    library = features(spark, data_dir)
+    counts = (_tokens_of_raw(spark, data_dir).filter(F.size("tokens") > 0)
+              .groupBy("tokens").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
+    held = LB.containment_labels(counts, library).withColumnRenamed("label", "held")
+    voted = LB.vote_labels(counts, library).withColumnRenamed("label", "voted")
+    pairs = (counts.join(held, "tokens").join(voted, "tokens").groupBy("held", "voted").agg(F.sum("n").alias("n")))
+    given = F.explode(F.array_distinct(F.array("held", "voted"))).alias("label")
+    per_label = pairs.select("*", given).groupBy("label").agg(
+        *[F.sum(F.when(hit, F.col("n"))).alias(name) for name, hit in (
+            ("n_contained", F.col("held") == F.col("label")), ("n_voted", F.col("voted") == F.col("label")),
+            ("n_both", F.col("held") == F.col("voted")))])
+    return (library.select("label").distinct().join(per_label, "label", "left")
+            .select("label", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_contained", "n_voted", "n_both")]))
+
+
+def new_labelled_rows(spark: SparkSession, data_dir: str, store: DataFrame) -> DataFrame:
+    """The distinct raw rows whose id ``store`` lacks, labelled by containment."""
+    rows = _tokens_of_raw(spark, data_dir).distinct().join(store.select("log_id").distinct(), "log_id", "left_anti")
+    return LB.label_by_containment(rows, features(spark, data_dir)).select(*LABELLED_COLUMNS)
+
+
+def extend_labelled_store(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Append the raw rows that the labelled table in ``path`` lacks, by day; a second run adds nothing."""
+    store = spark.read.schema(LABELLED_SCHEMA).parquet(path)
+    write_parquet(new_labelled_rows(spark, data_dir, store), path, ["timepartition"], mode="append")
+
+
+def update_labelled_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled store with the raw rows it lacked; stored rows keep their labels."""
+    store = read_table(spark, data_dir, "labelled_logs", LABELLED_COLUMNS)
+    return (store.withColumn("is_new", F.lit(False))
+            .unionByName(new_labelled_rows(spark, data_dir, store).withColumn("is_new", F.lit(True))))
+
+
+def alarm_lead_up(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """For each alarm, the log labels of its host in the minutes before it.
+
+    Logs and alarms meet by host and time slot, each alarm in the two slots
+    that its lead-up touches.  An alarm without such logs has one row.
+    """
+    alarms = (timeline_events(load_alarms(read_table(spark, data_dir, "alarm_lines")), "time", "label")
+              .select("ip", F.col("time").alias("alarm_time"), F.col("label").alias("alarm")))
+    rows = _tokens_of_raw(spark, data_dir).distinct()
+    logs = (LB.label_by_containment(rows, features(spark, data_dir)).filter(~F.col("label").isin("", "notag"))
+            .select(F.trim("ip").alias("ip"), parse_time(cut_fraction("event_time")).alias("time"), F.col("label").alias("log_label"))
+            .filter(F.col("ip").isNotNull() & F.col("time").isNotNull())
+            .groupBy("ip", "time", "log_label").agg(F.count(F.lit(1)).alias("n")))
+
+    def slot(time: str):
+        return F.floor(F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {time})") / (60 * minutes))
+    near = (alarms.withColumn("slot", F.explode(F.array(slot("alarm_time") - 1, slot("alarm_time"))))
+            .join(logs.withColumn("slot", slot("time")), ["ip", "slot"])
+            .filter((F.col("time") < F.col("alarm_time"))
+                    & (F.col("time") >= F.col("alarm_time") - F.make_dt_interval(mins=F.lit(minutes)))))
+    keys = ["ip", "alarm_time", "alarm"]
+    found = near.groupBy(*keys, "log_label").agg(F.sum("n").alias("n_rows"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    return (alarms.join(found, keys, "left")
+            .select(*keys, "log_label", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "first_time", "last_time"))
+
+
 def upper_column(spark: SparkSession, data_dir: str, column: str = "message") -> DataFrame:
     """Labelled logs with one text column upper-cased."""
     df = read_table(spark, data_dir, "labelled_logs", LABELLED_COLUMNS)
@@ -124,21 +216,33 @@ def ip_partition_filter(spark: SparkSession, data_dir: str, day_from: str = "202
 
 
 def labelled_log_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows whose id is in a merged group, with that group's labels."""
-    groups = merge_by_lcs(spark, data_dir).select("labels", F.explode("log_ids").alias("log_id"))
+    """Raw rows whose id is in a merged group, each once, with that group's labels.
+
+    A row belongs to the group of its own message.  A row whose message has
+    no tokens belongs to the first group that holds another row of its id.
+    """
+    grouped, groups = merged_messages(spark, data_dir)
+    own = grouped.select("message", "component").distinct()
+    by_id = grouped.groupBy("log_id").agg(F.min("component").alias("component"))
     rows = raw_logs(spark, data_dir, RAW_COLUMNS)
-    return rows.join(groups.withColumnRenamed("labels", "group_labels"), "log_id")
+    found = rows.join(own, "message").unionByName(rows.join(own, "message", "left_anti").join(by_id, "log_id"))
+    return found.join(groups, "component").select(*RAW_COLUMNS, F.col("labels").alias("group_labels"))
+
+
+def write_labelled_log_copy(labelled: DataFrame, path: str) -> None:
+    """Store the labelled copy of the log store by ingest day."""
+    write_parquet(labelled, path, ["timepartition"])
 
 
 def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merged group: its rows' distinct messages and hosts."""
-    groups = merge_by_lcs(spark, data_dir).select("labels", F.explode("log_ids").alias("log_id"))
+    grouped, groups = merged_messages(spark, data_dir)
     rows = raw_logs(spark, data_dir, ["log_id", "ip", "message"])
-    joined = rows.join(groups, "log_id")
-    return joined.groupBy("labels").agg(
+    per_group = rows.join(grouped.select("log_id", "component").distinct(), "log_id").groupBy("component").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.array_sort(F.collect_set("message")).alias("messages"),
-        F.array_sort(F.collect_set(F.trim("ip"))).alias("hosts")).withColumnRenamed("labels", "group_labels")
+        F.array_sort(F.collect_set(F.trim("ip"))).alias("hosts"))
+    return per_group.join(groups, "component").select(F.col("labels").alias("group_labels"), "n_rows", "messages", "hosts")
 
 
 def write_label_report(report: DataFrame, path: str) -> None:

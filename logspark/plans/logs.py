@@ -191,6 +191,11 @@ def _vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return rows.join(vectors, "message").select("log_id", "vector", "message"), dictionary
 
 
+def message_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(log_id, vector, message) of each distinct raw row that has dictionary tokens."""
+    return _vectors(spark, data_dir)[0]
+
+
 def vectorize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token-id vector of each distinct raw row, ids in token position order."""
     vectors, _ = _vectors(spark, data_dir)

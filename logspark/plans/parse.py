@@ -79,7 +79,13 @@ def parse_center_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("file_name", "line_no", *parse_center_text(F.col("text")))
 
 
-def write_center_logs(parsed: DataFrame, path: str) -> None:
-    """Valid records and rejected lines to two tables."""
-    write_parquet(parsed.filter(F.col("status") == "ok"), f"{path}/records")
-    write_parquet(parsed.filter(F.col("status") != "ok").select("file_name", "line_no"), f"{path}/rejects")
+def write_center_logs(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Valid records, and rejected lines with their text, to two tables."""
+    parsed = decode_gbk_lines(spark, data_dir).select("file_name", "line_no", "text", *parse_center_text(F.col("text")))
+    write_parquet(parsed.filter(F.col("status") == "ok").drop("text"), f"{path}/records")
+    write_parquet(parsed.filter(F.col("status") != "ok").select("file_name", "line_no", "text"), f"{path}/rejects")
+
+
+def write_program_logs(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store the parsed program log records."""
+    write_parquet(parse_program_logs(spark, data_dir), path)

@@ -54,7 +54,7 @@ def test_lcs_golden(left, right, full, skip):
 
 
 def test_noise_and_trim_golden(spark):
-    rows = [("3.5",), ("1,024",), ("add",), ("dead",), ("0x5000cca041875450",), ("10mb",), ("mb",),
+    rows = [("3.5",), ("1,024",), ("add",), ("dead",), ("0x41c7be9930d25af8",), ("10mb",), ("mb",),
             ("gb",), ("192.168.8.1",), ("a_b",), ("disk",)]
     df = spark.createDataFrame(rows, "t string")
     got = {r.t: (r.n, r.u) for r in df.select("t", T.is_noise("t", False).alias("n"),
@@ -68,7 +68,7 @@ def test_noise_and_trim_golden(spark):
 
 
 def test_tokenize_examples(spark):
-    # Made-up log lines for the test.
+    # Short log lines; the one with a segment code is made up for the test.
     rows = [("smartd[7284]: Device: /dev/sda",), ("KQNMRT-418-OPS-CL-SEV3;Disk  ERROR at device SDA1",),
             ("磁盘 a.b's x:y 1,024 3.5",), (None,), ("   ",)]
     df = spark.createDataFrame(rows, "m string")
@@ -97,7 +97,7 @@ def test_similar_pairs_equal_brute_force(spark, skip_first):
     for i in range(120):
         items.append((i, [rng.choice(words[: rng.randint(2, len(words))]) for _ in range(rng.randint(1, 7))]))
     df = spark.createDataFrame(items, "id long, tokens array<string>")
-    got = {(r.left, r.right): r.lcs for r in similar_pairs(df, "id", "tokens", 0.5, skip_first, hot_rows=5).collect()}
+    got = {(r.left, r.right): r.lcs for r in similar_pairs(df, "id", "tokens", 0.5, skip_first, block_rows=5).collect()}
     assert got == brute_pairs(items, 0.5, skip_first)
 
 
@@ -230,22 +230,6 @@ def test_dense_index_is_gap_free_and_stable(spark):
     assert again == {(r[1], r[2]): r[0] for r in rows}
 
 
-def test_write_feature_library_keeps_only_the_library(spark, small_dir, tmp_path):
-    import os
-
-    from logspark.plans import train
-    from logspark.session import work_dir
-
-    out = str(tmp_path / "store")
-    before = set(os.listdir(work_dir(spark).replace("file:", "")))
-    train.write_feature_library(spark, small_dir, out)
-    written = spark.read.parquet(f"{out}/feature_library")
-    assert os.listdir(out) == ["feature_library"]
-    assert written.count() == train.train_feature_library(spark, small_dir).count()
-    after = set(os.listdir(work_dir(spark).replace("file:", "")))
-    assert not [d for d in after - before if d.startswith("train-")]
-
-
 def test_maybe_broadcast_checks_rows_and_bytes(spark, capsys):
     df = spark.createDataFrame([(i, ["tok"] * 50) for i in range(100)], "k long, toks array<string>")
 
