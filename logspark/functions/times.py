@@ -27,3 +27,25 @@ def parse_time(time_text) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as timestamp_ntz; null when it is not one."""
     t = _col(time_text)
     return F.when(t.rlike(DATETIME_RE), t.try_cast("timestamp_ntz"))
+
+
+# Other ways to write a date or a time of day, and the same as y-M-d or H:m:s.
+TIME_FORMS = [
+    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ", "$1-$2-$3 "),
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ", "$3-$2-$1 "),
+    (r"^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日 ", "$1-$2-$3 "),
+    (r" ([0-9]{1,2})时([0-9]{1,2})分([0-9]{1,2})秒\z", " $1:$2:$3"),
+]
+
+
+def parse_any_time(time_text) -> Column:
+    """A real date and time in any of the logs' forms as timestamp_ntz, else null.
+
+    Dates: y-M-d, y/M/d, d/M/y or y年M月d日; times: H:m:s or H时m分s秒.
+    """
+    t = _col(time_text)
+    for form, iso in TIME_FORMS:
+        t = F.regexp_replace(t, form, iso)
+    parts = [p.cast("int") for p in (F.get(F.split(t, "[- :]"), i) for i in range(6))]
+    whole = t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z")
+    return F.when(whole, F.try_make_timestamp_ntz(*parts))

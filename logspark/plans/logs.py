@@ -14,7 +14,7 @@ from logspark.functions.ids import dense_index
 from logspark.functions.times import DATE_RE, day_partition as day_of
 from logspark.operators import dictionary as D
 from logspark.operators.messages import message_text
-from logspark.sinks.files import export_text, write_partitions
+from logspark.sinks.files import append_table, create_table, export_text
 from logspark.sources.tables import read_table
 
 RAW_COLUMNS = ["log_id", "event_time", "ip", "message", "timepartition"]
@@ -86,23 +86,16 @@ def group_messages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(T.split_tokens("text").alias("tokens"), "log_ids", "n_rows"))
 
 
-def cleaned_message_table(raw: DataFrame, day_from: str | None = None, day_to: str | None = None,
-                          by_day: bool = False) -> DataFrame:
-    """Distinct cleaned messages (tokens joined by spaces) with their row counts.
-
-    ``by_day`` keeps the ingest day as a key, which is the layout of the
-    stored table (one partition per ingest day, so a day can be rebuilt
-    alone); without it the days are merged.
-    """
+def cleaned_message_table(raw: DataFrame, day_from: str | None = None, day_to: str | None = None) -> DataFrame:
+    """Distinct cleaned messages (tokens joined by spaces) of some ingest days with their row counts."""
     if day_from is not None:
         raw = raw.filter(F.col("timepartition") >= day_from)
     if day_to is not None:
         raw = raw.filter(F.col("timepartition") <= day_to)
-    tokens = raw.select("timepartition", T.clean_tokens("message").alias("tokens"))
+    tokens = raw.select(T.clean_tokens("message").alias("tokens"))
     texts = (tokens.filter(F.col("tokens").isNotNull() & (F.size("tokens") > 0))
-             .select("timepartition", message_text("tokens").alias("message")))
-    keys = ["timepartition", "message"] if by_day else ["message"]
-    return texts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+             .select(message_text("tokens").alias("message")))
+    return texts.groupBy("message").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def clean_source_logs(spark: SparkSession, data_dir: str, day_from: str | None = None,
@@ -112,15 +105,15 @@ def clean_source_logs(spark: SparkSession, data_dir: str, day_from: str | None =
             .select("message", F.col("n_rows").cast("bigint")))
 
 
-def write_cleaned_messages(spark: SparkSession, data_dir: str, path: str, day_from: str | None = None,
+def write_cleaned_messages(spark: SparkSession, data_dir: str, table: str, day_from: str | None = None,
                            day_to: str | None = None) -> None:
-    """Store the cleaned message table partitioned by ingest day.
+    """Append the cleaned messages that catalog table ``table`` lacks, creating it if absent.
 
-    Only the days present are overwritten, so a rerun of a day is repeat-safe.
+    Each message is stored once, however often and for whichever days this runs.
     """
-    table = cleaned_message_table(raw_logs(spark, data_dir, ["message", "timepartition"]),
-                                  day_from, day_to, by_day=True)
-    write_partitions(table.select("message", "n_rows", "timepartition"), path, ["timepartition"])
+    create_table(spark, table, "message string")
+    found = clean_source_logs(spark, data_dir, day_from, day_to).select("message")
+    append_table(found.join(spark.table(table), "message", "left_anti"), table)
 
 
 def message_ids(messages: DataFrame) -> DataFrame:

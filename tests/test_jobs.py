@@ -167,6 +167,16 @@ def test_message_queries(spark, store):
         ("10.0.0.1", "", 1, 1), ("10.0.0.1", "L_0", 2, 1), ("10.0.0.1", "notag", 1, 1), ("10.0.0.2", "L_0", 1, 1)]
 
 
+def test_cleaned_messages_are_stored_once(spark, store, tmp_path):
+    path = store(raw_logs=[raw(1, "disk failure"), raw(2, "Disk  failure"), raw(3, "fan speed"), raw(4, None)])
+    table = f"parquet_{tmp_path.name}".replace("-", "_")
+    spark.sql(f"CREATE TABLE {table} (message string) USING parquet LOCATION '{tmp_path}/cleaned'")
+    for days in ((DAY, DAY), (None, None), ("2026-03-03", None)):
+        logs.write_cleaned_messages(spark, path, table, *days)
+        assert rows(spark.table(table), "message") == [("disk failure",), ("fan speed",)]
+    spark.sql(f"DROP TABLE {table}")
+
+
 def test_incremental_features_and_merged_labels(spark, store):
     path = store(feature_library=[*LIBRARY, ("L_3", "disk failure alpha", "2,9,")], raw_logs=[
         raw(1, "disk failure"), raw(2, "link down port alpha"), raw(3, "link down port beta")])
