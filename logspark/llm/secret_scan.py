@@ -69,9 +69,9 @@ def scan(versions: DataFrame, id_col: str, text_col: str, ledger: str,
 
     ``paths``: (path, blob), one row per row of ``versions``, a null text
     counting as empty.  ``findings``: (blob, rule_version, start, stop) of the
-    given rules for every blob the ledger knows.  Rows with a null id are
-    addressed but only scanned where another row holds the same text, so give
-    every version an id.  Repeated rows and other columns do no harm.  A run
+    given rules for every blob the ledger knows.  A path may hold several
+    texts.  Rows with a null id are addressed but only scanned where another
+    row holds the same text.  Repeated rows and other columns do no harm.  A run
     that dies before its last write leaves pairs unmarked, and the next run
     scans them again; findings are distinct, so that repeats nothing.
     """
@@ -93,8 +93,8 @@ def scan(versions: DataFrame, id_col: str, text_col: str, ledger: str,
     ship_package(spark)
     # The list of blobs due is the small side: it is broadcast when few are
     # new, and otherwise hashed, so the texts are not sorted.
-    texts = versions.select(F.col(id_col).alias("path"), body.alias("text"))
-    found = (texts.join(due.hint("shuffle_hash"), "path")
+    texts = versions.select(F.col(id_col).alias("path"), F.unhex(F.sha2(body, 256)).alias("blob"), body.alias("text"))
+    found = (texts.join(due.hint("shuffle_hash"), ["path", "blob"])
              .select("blob", F.explode(spans("text", "due")).alias("f")).select("blob", "f.*").distinct())
     found.write.mode("append").parquet(f"{ledger}/findings")
     due.select("blob", F.explode("due").alias("rule_version")).write.mode("append").parquet(f"{ledger}/scanned")
