@@ -70,15 +70,15 @@ def scan(versions: DataFrame, id_col: str, text_col: str, ledger: str,
     ``paths``: (path, blob), one row per row of ``versions``, a null text
     counting as empty.  ``findings``: (blob, rule_version, start, stop) of the
     given rules for every blob the ledger knows.  A path may hold several
-    texts.  Rows with a null id are addressed but only scanned where another
-    row holds the same text.  Repeated rows and other columns do no harm.  A run
+    texts, and a null id is a path like any other.  Repeated rows and other
+    columns do no harm.  A run
     that dies before its last write leaves pairs unmarked, and the next run
     scans them again; findings are distinct, so that repeats nothing.
     """
     spark = versions.sparkSession
     body = F.coalesce(F.col(text_col), F.lit(""))
     paths = written(versions.select(F.col(id_col).alias("path"), F.unhex(F.sha2(body, 256)).alias("blob")), "paths")
-    blobs = paths.filter(F.col("path").isNotNull()).groupBy("blob").agg(F.min("path").alias("path"))
+    blobs = paths.groupBy("blob").agg(F.min("path").alias("path"))  # null only where no row has an id
     wanted = spark.createDataFrame([(r.version,) for r in rules], "rule_version string")
     seen = _table(spark, f"{ledger}/scanned", "blob binary, rule_version string")
     due = written(blobs.join(F.broadcast(wanted)).join(seen, ["blob", "rule_version"], "left_anti")
@@ -94,7 +94,11 @@ def scan(versions: DataFrame, id_col: str, text_col: str, ledger: str,
     # The list of blobs due is the small side: it is broadcast when few are
     # new, and otherwise hashed, so the texts are not sorted.
     texts = versions.select(F.col(id_col).alias("path"), F.unhex(F.sha2(body, 256)).alias("blob"), body.alias("text"))
-    found = (texts.join(due.hint("shuffle_hash"), ["path", "blob"])
+    named = texts.join(due.hint("shuffle_hash"), ["path", "blob"]).select("blob", "text", "due")
+    # Many rows without an id can hold one text, so one copy is picked before the join.
+    unnamed = (texts.filter(F.col("path").isNull()).select("blob", "text").dropDuplicates(["blob"])
+               .join(due.filter(F.col("path").isNull()).select("blob", "due"), "blob"))
+    found = (named.unionByName(unnamed)
              .select("blob", F.explode(spans("text", "due")).alias("f")).select("blob", "f.*").distinct())
     found.write.mode("append").parquet(f"{ledger}/findings")
     due.select("blob", F.explode("due").alias("rule_version")).write.mode("append").parquet(f"{ledger}/scanned")
