@@ -12,7 +12,7 @@ window sums over the same rows that are scored, so no table of all bigrams is
 built or joined.  Words that make up over 2**-20 of all tokens, less than
 2**20 words, are numbered and known to every task; only they serve as
 contexts.  After any rarer word the model falls back on the other two estimates.
-Words are told apart by 64-bit hashes.
+Words are told apart by 63-bit hashes.
 """
 
 from __future__ import annotations
@@ -27,15 +27,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logspark.llm.common import in_parts, written
+from logspark.llm.common import in_parts, shuffled_once, written
 from logspark.session import ship_package
 
 BITS = 20
 END = b" "  # the end of a text, also the context of its first word; no word holds a space
 FOLDS, HELD_OUT, DEVELOPMENT = 7, 2, 0
-# The development counts of one word in this many find the weights, a few
-# dozen numbers; all other counts and all scores use every word.
-WEIGHT_WORDS = 8
 STEPS = 4  # per doubling of a probability, when counts are summed up for the weights
 
 
@@ -51,8 +48,9 @@ def _hashed(batches: Iterator[pd.DataFrame]):
         texts = [[*(t or "").encode().lower().split(), END] for t in part["text"]]
         ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) - 1
         ids = [None if pd.isna(i) else int(i) for i in part["id"]]
-        yield part["id"], np.array([fold(i) for i in ids], np.int64), ends, np.fromiter(
-            map(xxhash.xxh64_intdigest, chain.from_iterable(texts)), np.uint64, int(ends[-1]) + 1)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(texts)), np.uint64, int(ends[-1]) + 1)
+        # The highest bit makes every hash a negative long, apart from the numbers of frequent words.
+        yield part["id"], np.array([fold(i) for i in ids], np.int64), ends, hashes | np.uint64(1 << 63)
 
 
 def _count_words(batches):
@@ -63,31 +61,33 @@ def _count_words(batches):
                             "held": np.bincount(place, parts[parts > 0] == 2, len(found)).astype(np.int64)})
 
 
-def _tokens(docs: DataFrame, hashes: np.ndarray, numbers: np.ndarray, share: int) -> DataFrame:
+def _tokens(docs: DataFrame, hashes: np.ndarray, numbers: np.ndarray) -> DataFrame:
     """(word, context, doc, fold, n): the tokens of every document.
 
-    For a numbered word, ``word`` holds the number and its context's together;
-    for others it is negative and ``context`` is apart.  ``share``: only one
-    word in so many.
+    ``word`` is the hash of a rare word.  For a numbered one it holds the
+    number, and in its low bits the context's number or a part of its hash, so
+    that a frequent word's rows spread.  ``context`` is the context's number or
+    hash, or 0 where ``word`` holds its number.
     """
     def of(batches):
+        low = (1 << BITS) - 1
         for ids, folds, ends, words in _hashed(batches):
             place = np.minimum(np.searchsorted(hashes, words), max(len(hashes) - 1, 0))
             number = np.where(hashes[place] == words, numbers[place], 0) if len(hashes) else np.zeros(len(words), np.int64)
-            before = np.roll(number, 1)
-            before[0] = number[-1]  # every text follows an end
+            words = words.view(np.int64)
+            before, context = np.roll(number, 1), np.roll(words, 1)  # every text follows an end, the last word of all
             doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
-            wanted = words % np.uint64(share) == 0
-            common, rare = wanted & (number > 0), wanted & (number == 0)
+            common = (number > 0) & (before > 0)
             # A pair that a text repeats is one row, so no pair has more rows than documents.
             keys, n = np.unique(doc[common] << 2 * BITS | number[common] << BITS | before[common], return_counts=True)
-            doc = np.concatenate([keys >> 2 * BITS, doc[rare]])
+            number, before, context, words, rare = (x[~common] for x in (number, before, context, words, doc))
+            doc = np.concatenate([keys >> 2 * BITS, rare])
             yield pd.DataFrame({
-                "word": np.concatenate([keys & (1 << 2 * BITS) - 1, (words[rare] | np.uint64(1 << 63)).view(np.int64)]),
-                "context": np.concatenate([np.zeros(len(keys), np.int64), before[rare]]), "doc": ids.iloc[doc].to_numpy(),
-                "fold": folds[doc], "n": np.concatenate([n, np.ones(rare.sum(), np.int64)])})
+                "word": np.concatenate([keys & (1 << 2 * BITS) - 1, np.where(number > 0, number << BITS | context & low, words)]),
+                "context": np.concatenate([np.zeros(len(keys), np.int64), np.where(before > 0, before, context)]),
+                "doc": ids.iloc[doc].to_numpy(), "fold": folds[doc], "n": np.concatenate([n, np.ones(len(rare), np.int64)])})
 
-    return docs.mapInPandas(of, "word long, context int, doc long, fold tinyint, n int")
+    return docs.mapInPandas(of, "word long, context long, doc long, fold tinyint, n int")
 
 
 def _counted(tokens: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -95,20 +95,23 @@ def _counted(tokens: DataFrame, contexts: DataFrame) -> DataFrame:
 
     c1, c2, c12: of the context, the word, and the word after the context.
     """
-    common = F.col("word") > 0
-    number = F.when(common, F.shiftright("word", BITS)).cast("int")
-    context = F.when(common, F.col("word").bitwiseAND((1 << BITS) - 1).cast("int")).otherwise(F.col("context"))
-
     def total(least: int, *keys: str) -> Column:
         return F.sum(F.when(F.col("fold") >= least, F.col("n")).otherwise(0)).over(Window.partitionBy(*keys))
-    # One shuffle serves the sums over words and those over pairs.
-    rows = tokens.repartition("word").select("*", total(1, "word", "context").alias("c12"), total(2, "word", "context").alias("held_c12"),
-                         total(1, "word").alias("_c2"), total(2, "word").alias("_held_c2"))
-    words = contexts.select(F.col("number").alias("_word"), F.col("n").alias("_n"), F.col("held").alias("_held"))
-    return (rows.withColumn("_number", number).withColumn("_context", context)
-            .join(F.broadcast(words), F.col("_number") == F.col("_word"), "left")
-            .join(F.broadcast(contexts.withColumnsRenamed({"n": "c1", "held": "held_c1"})), F.col("_context") == F.col("number"), "left")
-            .withColumn("c2", F.coalesce("_n", "_c2")).withColumn("held_c2", F.coalesce("_held", "_held_c2")))
+    # One shuffle serves the sums over words and those over pairs, and every use of the result.
+    rows = shuffled_once(tokens.repartition("word").select(
+        "*", total(1, "word", "context").alias("c12"), total(2, "word", "context").alias("held_c12"),
+        total(1, "word").alias("_c2"), total(2, "word").alias("_held_c2")))
+    number = F.when(F.col("word") > 0, F.shiftright("word", BITS))
+    context = F.when(F.col("context") == 0, F.col("word").bitwiseAND((1 << BITS) - 1)).otherwise(F.col("context"))
+    numbered = contexts.select(F.col("number").alias("_word"), F.col("n").alias("_n"), F.col("held").alias("_held"))
+
+    def after(some: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+        counts = counts.select(F.col(key).alias("_key"), F.col("n").alias("c1"), F.col("held").alias("held_c1"))
+        return (some.withColumn("_context", context).join(F.broadcast(counts) if key == "number" else counts, F.col("_context") == F.col("_key"), "left")
+                .join(F.broadcast(numbered), number == F.col("_word"), "left")
+                .select("doc", "fold", "n", "c1", "held_c1", "c12", "held_c12", F.coalesce("_n", "_c2").alias("c2"),
+                        F.coalesce("_held", "_held_c2").alias("held_c2")))
+    return after(rows, contexts, "number")
 
 
 def mixture_weights(events: pd.DataFrame, equal: float, rounds: int = 200) -> dict[int, np.ndarray]:
@@ -149,34 +152,34 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     common["hash"] = common["word"].to_numpy(np.int64).view(np.uint64)
     common = common.sort_values("hash")
     hashes, numbers = common["hash"].to_numpy(np.uint64), np.arange(1, len(common) + 1)
-    contexts = pd.DataFrame({"number": numbers.astype(np.int32), "n": common["n"].to_numpy(), "held": common["held"].to_numpy()})
-    schema = "number int, n long, held long"
+    contexts = spark.createDataFrame(pd.DataFrame({"number": numbers, "n": common["n"].to_numpy(), "held": common["held"].to_numpy()}),
+                                     "number long, n long, held long")
+    counted = _counted(_tokens(rows, hashes, numbers), contexts)
 
     def bucket(n: Column) -> Column:
         return F.coalesce(F.floor(F.log2(n)), F.lit(-1)).cast("int")
 
     def binned(p: Column) -> Column:
         return F.when(p > 0, F.round(F.log2(p) * STEPS)).cast("int")
-    some = _counted(_tokens(rows, hashes, numbers, WEIGHT_WORDS), spark.createDataFrame(contexts, schema)).filter("fold = 2")
-    p2 = (F.col("c12") - F.col("held_c12")) / F.nullif(F.col("c1") - F.col("held_c1"), F.lit(0))
+    # Contexts that only the development part has stand for unknown ones, bucket -1.
+    left = F.col("c1") - F.col("held_c1")
+    p2 = (F.col("c12") - F.col("held_c12")) / F.nullif(left, F.lit(0))
     p1 = (F.col("c2") - F.col("held_c2")) / F.lit(max(1, total.n - total.held))
     # At most some thousand combinations, whatever the corpus.
-    events = some.groupBy(bucket(F.col("c1")).alias("bucket"), binned(p2).alias("p2"), binned(p1).alias("p1")).agg(F.sum("n").alias("n")).toPandas()
+    events = (counted.filter("fold = 2").groupBy(bucket(left).alias("bucket"), binned(p2).alias("p2"), binned(p1).alias("p1"))
+              .agg(F.sum("n").alias("n")).toPandas())
     for p in ("p1", "p2"):
         events[p] = np.exp2(events[p].astype(float) / STEPS).fillna(0.0)
     weights = mixture_weights(events, 1 / known)
 
-    levels = np.floor(np.log2(contexts["n"].to_numpy(float))).astype(int) if len(contexts) else np.zeros(0, int)
-    spare = weights.get(-1, np.array([0.0, 0.5, 0.5]))
-    each = np.array([weights.get(b, spare) for b in levels]).reshape(-1, 3)
-    contexts["w2"], contexts["w1"], contexts["w0"] = each.T
-    table = spark.createDataFrame(contexts, f"{schema}, w2 double, w1 double, w0 double")
-    scored = _counted(_tokens(rows, hashes, numbers, 1), table)
-    spare = spare[1:] / spare[1:].sum()
-    p = (F.coalesce(F.col("w2") * F.col("c12") / F.col("c1"), F.lit(0.0))
-         + F.coalesce("w1", F.lit(float(spare[0]))) * F.col("c2") / F.lit(max(1, total.n)) + F.coalesce("w0", F.lit(float(spare[1]))) / F.lit(known))
+    spare = weights.pop(-1, np.array([0.0, 0.5, 0.5]))[1:]
+    # A bucket without development counts takes the weights of the nearest one that has some.
+    levels = [np.array([0.0, *spare / spare.sum()])] + [
+        weights[min(weights, key=lambda b: abs(b - level))] if weights else np.array([0.0, 0.5, 0.5]) for level in range(64)]
+    w2, w1, w0 = (F.array(*[F.lit(float(w[i])) for w in levels])[bucket(F.col("c1")) + 1] for i in range(3))
+    p = (w2 * F.coalesce(F.col("c12") / F.nullif("c1", F.lit(0)), F.lit(0.0)) + w1 * F.col("c2") / F.lit(max(1, total.n)) + w0 / F.lit(known))
     base = (F.col("c2") + 1) / F.lit(total.n + known)
-    return scored.groupBy("doc").agg(
+    return counted.groupBy("doc").agg(
         (F.max("fold") == 0).alias("held_out"), F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c2") > 0, F.col("n")).otherwise(0)).alias("n_known"),
         F.lit(total.n).cast("long").alias("train_tokens"), F.sum(F.col("n") * F.log10(base)).alias("base_score"),
         F.sum(F.col("n") * F.log10(p)).alias("score")).withColumnRenamed("doc", id_col)

@@ -49,6 +49,15 @@ def test_counts_and_held_out_texts(spark, monkeypatch, bits):
     assert sum(r.score for r in new) > sum(r.base_score for r in new) * (0.75 if bits == 20 else 1)
 
 
+def test_weights_see_every_word(spark, monkeypatch):
+    seen = []
+    find = language_model.mixture_weights
+    monkeypatch.setattr(language_model, "mixture_weights", lambda events, equal: seen.append(events["n"].sum()) or find(events, equal))
+    docs = made_up_docs()
+    language_model.score(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert seen == [sum(len(slow_tokens(t)) for i, t in docs if language_model.fold(i) == 2)]
+
+
 def test_probabilities_after_a_context_sum_to_one(spark):
     # The one-word texts "a".."e", and an unknown one, follow the same context, an end, and end alike.
     words = ["a", "b", "c", "d", "e"]
