@@ -10,9 +10,8 @@ that part is deleted.
 The corpus is shuffled once, grouped by the predicted word, and the counts are
 window sums over the same rows that are scored, so no table of all bigrams is
 built or joined.  Words that make up over 2**-20 of all tokens, less than
-2**20 words, are numbered and known to every task; only they serve as
-contexts.  After any rarer word the model falls back on the other two estimates.
-Words are told apart by 63-bit hashes.
+2**20 words, are numbered and known to every task.  The counts of rarer
+contexts are joined by their hash.  Words are told apart by 63-bit hashes.
 """
 
 from __future__ import annotations
@@ -90,7 +89,7 @@ def _tokens(docs: DataFrame, hashes: np.ndarray, numbers: np.ndarray) -> DataFra
     return docs.mapInPandas(of, "word long, context long, doc long, fold tinyint, n int")
 
 
-def _counted(tokens: DataFrame, contexts: DataFrame) -> DataFrame:
+def _counted(tokens: DataFrame, contexts: DataFrame, words: DataFrame) -> DataFrame:
     """``tokens`` with their counts in the training documents, and those in its development part (``held_``).
 
     c1, c2, c12: of the context, the word, and the word after the context.
@@ -111,7 +110,7 @@ def _counted(tokens: DataFrame, contexts: DataFrame) -> DataFrame:
                 .join(F.broadcast(numbered), number == F.col("_word"), "left")
                 .select("doc", "fold", "n", "c1", "held_c1", "c12", "held_c12", F.coalesce("_n", "_c2").alias("c2"),
                         F.coalesce("_held", "_held_c2").alias("held_c2")))
-    return after(rows, contexts, "number")
+    return after(rows.filter("context >= 0"), contexts, "number").unionByName(after(rows.filter("context < 0"), words, "word"))
 
 
 def mixture_weights(events: pd.DataFrame, equal: float, rounds: int = 200) -> dict[int, np.ndarray]:
@@ -154,7 +153,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     hashes, numbers = common["hash"].to_numpy(np.uint64), np.arange(1, len(common) + 1)
     contexts = spark.createDataFrame(pd.DataFrame({"number": numbers, "n": common["n"].to_numpy(), "held": common["held"].to_numpy()}),
                                      "number long, n long, held long")
-    counted = _counted(_tokens(rows, hashes, numbers), contexts)
+    counted = _counted(_tokens(rows, hashes, numbers), contexts, words)
 
     def bucket(n: Column) -> Column:
         return F.coalesce(F.floor(F.log2(n)), F.lit(-1)).cast("int")

@@ -49,6 +49,14 @@ def test_counts_and_held_out_texts(spark, monkeypatch, bits):
     assert sum(r.score for r in new) > sum(r.base_score for r in new) * (0.75 if bits == 20 else 1)
 
 
+def test_rare_contexts_count_like_frequent_ones(spark, monkeypatch):
+    table = spark.createDataFrame(made_up_docs(), "doc_id long, text string").repartition(4)
+    want = {r.doc_id: r.score for r in language_model.score(table).collect()}
+    monkeypatch.setattr(language_model, "BITS", 5)  # most words are rare
+    got = {r.doc_id: r.score for r in language_model.score(table).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[i], want[i], rel_tol=1e-9) for i in want)
+
+
 def test_weights_see_every_word(spark, monkeypatch):
     seen = []
     find = language_model.mixture_weights
