@@ -28,8 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each class of near-duplicates, keep the document with the smallest id."""
-    classes = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return simhash.keep_representatives(docs, classes)
+    return simhash.keep_representatives(docs, shingle=4, max_bits=4)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -206,41 +206,49 @@ def linked_points(points: DataFrame, max_bits: int) -> DataFrame:
     return dealt.groupBy("leaf", "a", "b").applyInPandas(link, "src long, dst long").distinct()
 
 
+def _classes(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(_print, root, first) per fingerprint: its class, and the smallest id that has it."""
+    points = written(prints.groupBy("fingerprint").agg(F.min("id").alias("first")).withColumn("id", F.col("fingerprint")), "points")
+    edges = written(linked_points(points.select("id", "fingerprint"), max_bits), "fingerprint-links")
+    ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    roots = connected_components(ends, edges)
+    return written(points.join(roots, "id", "left").select(
+        F.col("fingerprint").alias("_print"), F.coalesce("component", "id").alias("root"), "first"), "classes")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                     max_bits: int = 4) -> DataFrame:
     """(id_col, fingerprint, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest id that a chain of links reaches, the
     row's own included.  Null, empty and blank texts have fingerprint 0 and
-    link like any other.  Rows with a null id get a fingerprint and a null
-    component and link nothing.  Repeated rows give repeated results; other
+    link like any other.  Rows with a null id link others, but have a null
+    component themselves.  Repeated rows give repeated results; other
     columns of ``docs`` are ignored.
     """
     work_dir(docs.sparkSession)
     prints = written(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    points = written(prints.filter(F.col("id").isNotNull()).groupBy("fingerprint").agg(F.min("id").alias("id")), "points")
-    edges = written(linked_points(points, max_bits), "fingerprint-links")
-    ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    roots = connected_components(ends, edges)
-    classes = points.join(roots, "id", "left").select(
-        F.col("fingerprint").alias("_print"), F.coalesce("component", "id").alias("component_id"))
-    return (prints.join(classes, F.col("fingerprint") == F.col("_print"), "left")
+    classes = _classes(prints, max_bits)
+    names = classes.groupBy("root").agg(F.min("first").alias("component_id"))
+    return (prints.join(classes.join(names, "root"), F.col("fingerprint") == F.col("_print"), "left")
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")))
 
 
-def keep_representatives(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row of ``docs`` for each class that ``near_duplicates`` found, and all rows with a null id.
+def keep_representatives(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
+                         max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each class of near-duplicates: that with the smallest id, null ids last.
 
-    The row with the class's smallest id stays; of rows that repeat that id,
-    one stays.
+    Rows are told apart by a number of their own, so ids may repeat or be null.
     """
-    classes = written(classes.select(F.col(id_col).alias("_id"), "component_id"), "classes")
-    # Both lists are short next to the documents, and broadcast when small,
-    # so the texts are shuffled only where many documents go.
-    others = written(classes.filter(F.col("_id") != F.col("component_id")).select("_id").distinct(), "others")
-    repeated = written(classes.filter(F.col("_id") == F.col("component_id")).groupBy("_id").agg(F.count(F.lit(1)).alias("n"))
-                       .filter("n > 1").select("_id"), "repeated")
-    kept = docs.join(others, F.col(id_col) == F.col("_id"), "left_anti")
-    again = kept.join(repeated, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col])
-    return kept.join(repeated, F.col(id_col) == F.col("_id"), "left_anti").unionByName(again)
+    work_dir(docs.sparkSession)
+    prints = fingerprints(docs.withColumn("_row", F.struct("*")), "_row", text_col, shingle)
+    # Stored once, so that every later step sees the same numbers.
+    rows = written(prints.select("id.*", F.col("fingerprint").alias("_of"), F.monotonically_increasing_id().alias("_row")), "numbered-rows")
+    classes = _classes(rows.select(F.col("_row").alias("id"), F.col("_of").alias("fingerprint")), max_bits)
+    best = (rows.select("_row", "_of", F.col(id_col).alias("_id")).join(classes, F.col("_of") == F.col("_print")).groupBy("root")
+            .agg(F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row")).alias("best")).select("best._row"))
+    # The list is short next to the documents, and broadcast when small, so
+    # the texts are shuffled only where many documents go.
+    others = written(rows.select("_row").join(best, "_row", "left_anti"), "others")
+    return rows.join(others, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

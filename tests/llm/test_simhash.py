@@ -64,6 +64,14 @@ def test_no_rows_and_repeated_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    docs = spark.createDataFrame([(None, a), (None, a), (7, b), (7, c), (9, b), (None, c)], "doc_id long, text string")
+    got = simhash.keep_representatives(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in got.collect()) == [(a, None), (b, 7), (c, 7)]
+
+
 def test_every_close_pair_is_joined_in_small_shards(spark, monkeypatch):
     monkeypatch.setattr(simhash, "LEAF_POINTS", 40)
     monkeypatch.setattr(simhash, "BLOCK_POINTS", 64)
