@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm import embeddings, language_model, mixing, piece_tokenizer, quality, secret_scan, sharding, simhash, token_files, warc
+from logspark.llm import embeddings, language_model, line_runs, mixing, piece_tokenizer, quality, secret_scan, sharding, simhash, token_files, warc
 from logspark.llm.common import written
 from logspark.session import new_subdir
 from logspark.sources.tables import read_table
@@ -94,3 +94,9 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a bigram model of the corpus, and under plain word frequencies."""
     return language_model.score(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of lines, how many of them others repeat, and a digest of the rest."""
+    kept = line_runs.drop_repeated_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
