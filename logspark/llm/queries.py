@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm import embeddings, language_model, line_runs, mixing, piece_tokenizer, quality, secret_scan, sharding, simhash, token_files, warc
+from logspark.llm import embeddings, language_model, line_runs, mixing, piece_tokenizer, quality, secret_scan, sharding, simhash, token_alignment, token_files, warc
 from logspark.llm.common import written
 from logspark.session import new_subdir
 from logspark.sources.tables import read_table
@@ -100,3 +100,12 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document's number of lines, how many of them others repeat, and a digest of the rest."""
     kept = line_runs.drop_repeated_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer agree on every document, and how common its pairs of linked ids are."""
+    files = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align(read_table(spark, data_dir, "documents", ["doc_id", "text"]), *files).select(
+        "doc_id", "a", "b", F.size("a").cast("long").alias("n_a"), F.size("b").cast("long").alias("n_b"), "n_groups",
+        F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    return token_alignment.with_link_counts(written(aligned, "aligned", "zstd"), *files)
