@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 
 
-class _Slots(dict):
+class Slots(dict):
     """Numbers its keys in the order in which they are first asked for."""
 
     def __init__(self):
@@ -34,7 +34,7 @@ class PieceCache:
         self._clear()
 
     def _clear(self) -> None:
-        self.slots = _Slots()
+        self.slots = Slots()
         self.flat, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def ids(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:

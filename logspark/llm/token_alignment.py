@@ -14,6 +14,8 @@ to every task, and the links of all other pairs meet their counts in a join.
 from __future__ import annotations
 
 import json
+import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,12 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspark.llm.common import in_parts, written
+from logspark.llm.pieces import Slots
 from logspark.session import ship_package
 
 HOT_PAIRS = 1 << 18
 KEPT_PAIRS = 1 << 22
 # How byte-level vocabularies of this family split a text before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPACES = re.compile(r"\s ")
+# A space after a character that is no white space, unless the text ends with it.
+CUT = re.compile(r"(?<=\S) (?=[\s\S])")
 _loaded: dict[tuple, "TokenizerPair"] = {}
 
 
@@ -64,10 +70,39 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Runs:
+    """Lists of ids by slot, in one array."""
+
+    def __init__(self):
+        self.flat, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, lists: list[list[int]]) -> np.ndarray:
+        """Append lists; returns their ids one after another."""
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        new = np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum()))
+        self.flat, self.ends = np.concatenate([self.flat, new]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        return new
+
+    def of(self, slots: list[list[int]]) -> list[np.ndarray]:
+        """For each list of slots, the ids of all of them in order."""
+        found = []
+        for x in slots:
+            x = np.array(x, np.int64)
+            starts, sizes = self.ends[x], self.ends[x + 1] - self.ends[x]
+            upto = np.cumsum(sizes)
+            found.append(self.flat[np.repeat(starts - upto + sizes, sizes) + np.arange(upto[-1])] if len(x) else self.flat[:0])
+        return found
+
+
 class TokenizerPair:
-    """A byte-level BPE tokenizer (a) and a SentencePiece model (b)."""
+    """A byte-level BPE tokenizer (a) and a SentencePiece model (b).
 
-    def __init__(self, byte_tokenizer: str, piece_model: str):
+    Neither joins a word to the space after it, so both end a token there and
+    texts are aligned word by word, each new word once.  After ``most`` words
+    the known ones are forgotten, which bounds the memory.
+    """
+
+    def __init__(self, byte_tokenizer: str, piece_model: str, most: int = 1 << 18):
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
@@ -81,26 +116,52 @@ class TokenizerPair:
         self.a = Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_file=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        if any(re.search("[^▁]▁", p) for p in pieces):
+            raise ValueError("the model has pieces that reach over a space")
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.a_sizes = np.array([len(t) for t, _ in sorted(ranks.items(), key=lambda x: x[1])])
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
-
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """The ids of both for a space and the text; none where one of them doesn't give back the very bytes."""
-        if not text:
-            return [], []
-        a, b = self.a.encode_ordinary(f" {text}"), self.b.encode(text)
-        exact = self.a.decode_bytes(a) == b"".join(map(self.b_bytes.__getitem__, b)) == f" {text}".encode()
-        return (a, b) if exact else ([], [])
-
-    def groups(self, a: list[int], b: list[int]) -> tuple[str, int]:
-        """``a1,a2|b1;a3|b2,b3``: the ids of each group on both sides; and the number of groups."""
-        i, j = common_ends(np.cumsum(self.a_sizes[a]).tolist() if a else [], np.cumsum(self.b_sizes[b]).tolist() if b else [])
-        a_text, b_text, p, q, found = list(map(str, a)), list(map(str, b)), 0, 0, []
+        self.most = most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.slots, self.exact, self.groups, self.n_groups = Slots(), np.empty(0, bool), [], np.empty(0, np.int64)
+        self.a_ids, self.b_ids = Runs(), Runs()
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode and align words, each with a space before it; one that a tokenizer doesn't give back byte by byte has no tokens."""
+        spaced = [f" {w}" for w in words]
+        a, b = list(map(self.a.encode_ordinary, spaced)), self.b.encode(words, num_threads=1)
+        exact = [self.a.decode_bytes(x) == b"".join(map(self.b_bytes.__getitem__, y)) == w.encode() for x, y, w in zip(a, b, spaced)]
+        a, b = ([x if fits else [] for x, fits in zip(side, exact)] for side in (a, b))
+        self.exact = np.concatenate([self.exact, exact])
+        a, b = self.a_ids.add(a), self.b_ids.add(b)
+        a_ends = np.cumsum(self.a_sizes[a])
+        i, j = common_ends(a_ends.tolist(), np.cumsum(self.b_sizes[b]).tolist())
+        a_text, b_text, p, q, found = list(map(str, a.tolist())), list(map(str, b.tolist())), 0, 0, []
         for r, s in zip(i, j):
             found.append(f"{a_text[r]}|{b_text[s]}" if p == r and q == s else f"{','.join(a_text[p:r + 1])}|{','.join(b_text[q:s + 1])}")
             p, q = r + 1, s + 1
-        return ";".join(found), len(found)
+        upto = np.searchsorted(i, self.a_ids.ends[-len(words):] - self.a_ids.ends[-len(words) - 1])
+        self.n_groups = np.concatenate([self.n_groups, np.diff(upto, prepend=0)])
+        self.groups += [";".join(found[x:y]) for x, y in zip([0, *upto.tolist()], upto.tolist())]
+
+    def align(self, texts) -> pd.DataFrame:
+        """(a, b, groups, n_groups) for each text with a space before it.
+
+        ``groups`` reads ``a1,a2|b1;a3|b2,b3``: the ids of each group on both sides.
+        """
+        if len(self.slots) > self.most:
+            self._forget()
+        # str.split is much faster where every space stands alone between words.
+        words = [[] if not t else CUT.split(t) if t[0] == " " or t[-1] == " " or SPACES.search(t) else t.split(" ") for t in texts]
+        slots = [list(map(self.slots.__getitem__, w)) for w in words]
+        if self.slots.new:
+            new, self.slots.new = self.slots.new, []
+            self._learn(new)
+        slots = [x if x and self.exact[x].all() else [] for x in slots]
+        return pd.DataFrame({"a": self.a_ids.of(slots), "b": self.b_ids.of(slots), "groups": [";".join(map(self.groups.__getitem__, x)) for x in slots],
+                             "n_groups": [int(self.n_groups[x].sum()) if x else 0 for x in slots]})
 
     def links(self, a, b) -> tuple[np.ndarray, np.ndarray]:
         """For lists of id arrays: every overlap of two tokens as a pair of ids (a's in the upper 32 bits), and their number per text.
@@ -137,10 +198,8 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_col: str =
     """
     def of(batches):
         pair = load(byte_tokenizer, piece_model)
-        for part in in_parts(batches, "text"):
-            a, b = zip(*map(pair.encode, part["text"]))
-            groups, n = zip(*map(pair.groups, a, b))
-            yield pd.DataFrame({"id": part["id"], "a": a, "b": b, "groups": groups, "n_groups": n})
+        for part in in_parts(batches, "text", 1 << 19):
+            yield pair.align(part["text"]).assign(id=part["id"].to_numpy())
 
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
