@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspark.operators import mining as M
+from logspark.operators.closed_sets import alarm_sets
 from logspark.operators.timeline import merged_timeline as merge_events
 from logspark.operators.timeline import timeline_events, transactions
 from logspark.sinks.files import export_text, write_parquet
@@ -86,11 +87,19 @@ def write_fp_trees(tree: DataFrame, path: str) -> None:
      .write.mode("errorifexists").partitionBy("ip").text(f"{path}/paths"))
 
 
+def _host_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (timeline(spark, data_dir).filter(F.col("source") == "alarm")
+            .select("ip", F.col("label").alias("alarm")).distinct())
+
+
 def alarm_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, how strongly each log label goes with each alarm code in the same alarm window."""
-    alarms = (timeline(spark, data_dir).filter(F.col("source") == "alarm")
-              .select("ip", F.col("label").alias("alarm")).distinct())
-    return M.item_pairs(sliding_transactions(spark, data_dir), alarms, "ip")
+    return M.item_pairs(sliding_transactions(spark, data_dir), _host_alarms(spark, data_dir), "ip")
+
+
+def alarm_label_sets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per host and alarm, the ``k`` closed sets of log labels most often seen with it, rated as rules that predict it."""
+    return alarm_sets(sliding_transactions(spark, data_dir), _host_alarms(spark, data_dir), "ip", k)
 
 
 # ---- item baskets --------------------------------------------------------
