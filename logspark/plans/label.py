@@ -15,7 +15,8 @@ from logspark.operators.timeline import timeline_events
 from logspark.plans.logs import RAW_COLUMNS, raw_logs
 from logspark.plans.train import merged_messages, write_feature_library
 from logspark.session import new_subdir, work_dir
-from logspark.sinks.files import export_text, write_parquet, write_partitions
+from logspark.sinks.day_store import DayStore, day_key
+from logspark.sinks.files import export_text, replace_table, write_parquet, write_partitions
 from logspark.sources.tables import read_table
 from logspark.sources.text import load_alarms
 
@@ -152,6 +153,29 @@ def update_labelled_store(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(new_labelled_rows(spark, data_dir, store).withColumn("is_new", F.lit(True))))
 
 
+def relabel_days(store: DayStore, library: DataFrame) -> list[str]:
+    """Label the stored rows by the current ``library`` and replace the days on which a label differs; returns them.
+
+    ``old_label`` keeps what a replaced row was labelled before.  A second run
+    with the same library replaces nothing.
+    """
+    def relabelled(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("old_label", F.col("label")).drop("label").withColumn("tokens", T.clean_tokens("message"))
+        return LB.label_by_containment(rows, library)
+    stale = relabelled(store.read()).filter(~F.col("label").eqNullSafe(F.col("old_label"))).select(day_key("timepartition").alias("day"))
+    days = [r.day for r in stale.distinct().collect()]
+    return store.replace(relabelled(store.read(days))) if days else []
+
+
+def relabel_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored logs relabelled by the current feature library, with the label that each had before."""
+    store = DayStore(spark, new_subdir(spark, "labelled-store"), f"{LABELLED_SCHEMA}, old_label string")
+    store.replace(read_table(spark, data_dir, "labelled_logs", LABELLED_COLUMNS).withColumn("old_label", F.col("label")))
+    relabel_days(store, features(spark, data_dir))
+    return store.read().select("log_id", "old_label", "label", (~F.col("label").eqNullSafe(F.col("old_label"))).alias("changed"),
+                               "event_time", "ip", "message", "timepartition")
+
+
 def alarm_lead_up(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
     """For each alarm, the log labels of its host in the minutes before it.
 
@@ -179,9 +203,10 @@ def alarm_lead_up(spark: SparkSession, data_dir: str, minutes: int = 30) -> Data
 
 
 def upper_column(spark: SparkSession, data_dir: str, column: str = "message") -> DataFrame:
-    """Labelled logs with one text column upper-cased."""
+    """Labelled logs with one text column upper-cased, stored as the table ``labelled_logs_upper``."""
     df = read_table(spark, data_dir, "labelled_logs", LABELLED_COLUMNS)
-    return df.withColumn(column, F.upper(column))
+    replace_table(df.withColumn(column, F.upper(column)), "labelled_logs_upper", new_subdir(spark, "tables"))
+    return spark.table("labelled_logs_upper")
 
 
 def export_table_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +220,10 @@ def write_table_text(spark: SparkSession, data_dir: str, path: str) -> None:
 
 
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature library as a row-by-row copy (same schema, values unchanged)."""
-    return read_table(spark, data_dir, "feature_library", ["label", "feature", "doc_ids"])
+    """The feature library copied row by row into the table ``feature_library_copy`` of the same schema."""
+    library = read_table(spark, data_dir, "feature_library", ["label", "feature", "doc_ids"])
+    replace_table(library, "feature_library_copy", new_subdir(spark, "tables"))
+    return spark.table("feature_library_copy")
 
 
 def ip_partition_filter(spark: SparkSession, data_dir: str, day_from: str = "2026-03-05",

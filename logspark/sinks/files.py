@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,21 +53,31 @@ def create_table(spark: SparkSession, name: str, ddl: str, partition_by: list[st
 
 
 def create_like(spark: SparkSession, source: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Create table ``name`` with the schema of ``source``.
+    """Create table ``name`` with the schema of ``source``; an existing table of that name is an error."""
+    spark.createDataFrame([], source.schema).write.format(fmt).mode("errorifexists").saveAsTable(name)
+
+
+def replace_table(source: DataFrame, name: str, path: str | None = None) -> str | None:
+    """Give ``name`` the rows and schema of ``source``, whether or not there is such a table.
 
-    An existing table of that name is an error: the library never drops a
-    table it did not create, so replacing one is the caller's own DDL.
+    The new table is written in full under a name of its own, in the folder
+    ``path`` if given, and then takes over ``name``.  If writing fails, the old
+    table is as it was.  It is never dropped: the name under which it stays
+    is returned, None if there was none.
     """
-    spark.createDataFrame([], source.schema).write.format(fmt).mode("errorifexists").saveAsTable(name)
+    spark, version = source.sparkSession, uuid.uuid4().hex
+    writer = source.write.mode("errorifexists").format("parquet")
+    if path:
+        writer = writer.option("path", f"{path}/{version}")
+    writer.saveAsTable(f"{name}_{version}")
+    old = f"{name}_before_{version}" if spark.catalog.tableExists(name) else None
+    if old:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {name}_{version} RENAME TO {name}")
+    return old
 
 
 def append_table(df: DataFrame, name: str) -> None:
     """Append rows to a catalog table by column name."""
     target = df.sparkSession.table(name)
     df.select(*target.columns).write.insertInto(name)
-
-
-def copy_table(spark: SparkSession, source: DataFrame, name: str) -> None:
-    """Copy rows into a new table with the same schema."""
-    create_like(spark, source, name)
-    append_table(source, name)
