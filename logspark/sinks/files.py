@@ -81,3 +81,9 @@ def append_table(df: DataFrame, name: str) -> None:
     """Append rows to a catalog table by column name."""
     target = df.sparkSession.table(name)
     df.select(*target.columns).write.insertInto(name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
