@@ -262,22 +262,22 @@ def write_labelled_log_copy(labelled: DataFrame, path: str) -> None:
 
 
 def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per merged group: its rows' distinct messages and hosts."""
+    """Each message of the merged groups with a host that sent it, how often, and its labels.
+
+    ``label`` names the message's vector; ``group_label`` is the smallest such
+    name in its group.
+    """
     grouped, groups = merged_messages(spark, data_dir)
-    rows = raw_logs(spark, data_dir, ["log_id", "ip", "message"])
-    per_group = rows.join(grouped.select("log_id", "component").distinct(), "log_id").groupBy("component").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.array_sort(F.collect_set("message")).alias("messages"),
-        F.array_sort(F.collect_set(F.trim("ip"))).alias("hosts"))
-    return per_group.join(groups, "component").select(F.col("labels").alias("group_labels"), "n_rows", "messages", "hosts")
+    own = grouped.select("message", "label", "component").distinct()
+    counts = (raw_logs(spark, data_dir, ["ip", "message"]).groupBy("message", F.trim("ip").alias("ip"))
+              .agg(F.count(F.lit(1)).alias("n_rows")))
+    return (counts.join(own, "message").join(groups.select("component", F.element_at("labels", 1).alias("group_label")), "component")
+            .select("group_label", "label", "message", "ip", "n_rows"))
 
 
 def write_label_report(report: DataFrame, path: str) -> None:
-    """The report as text ordered by label."""
-    export_text(report.orderBy("group_labels")
-                .select(F.array_join("group_labels", ",").alias("l"), "n_rows",
-                        F.array_join("messages", " | ").alias("m"), F.array_join("hosts", ",").alias("h")),
-                path, "\t")
+    """The report as text ordered by label, one message and host per line."""
+    export_text(report.orderBy("group_label", "label", "message", "ip"), path, "\t", ["group_label", "label", "n_rows", "ip", "message"])
 
 
 # ---- reference SQL (DuckDB, tables as views by name) ----------------------

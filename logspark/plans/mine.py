@@ -12,6 +12,7 @@ from logspark.operators import mining as M
 from logspark.operators.closed_sets import alarm_sets
 from logspark.operators.timeline import merged_timeline as merge_events
 from logspark.operators.timeline import timeline_events, transactions
+from logspark.session import work_dir
 from logspark.sinks.files import export_text, write_parquet
 from logspark.sources import text as X
 from logspark.sources.tables import read_table
@@ -102,6 +103,47 @@ def alarm_label_sets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     return alarm_sets(sliding_transactions(spark, data_dir), _host_alarms(spark, data_dir), "ip", k)
 
 
+def backtest_alarm_warnings(spark: SparkSession, data_dir: str, cut: str = "2026-03-23 00:00:00", min_confidence: float = 0.5,
+                            minutes: int = 30) -> DataFrame:
+    """Per host and alarm: how the warnings of rules learned before ``cut`` fare on the events from then on.
+
+    A label that a rule ties to an alarm warns of it.  The warning comes true
+    if the host raises the alarm within ``minutes`` after it, and that alarm
+    was then foreseen.  Both are semi-joins on host, alarm and time slot, so a
+    burst of warnings before a burst of alarms isn't paired off.
+    """
+    work_dir(spark)
+    events = timeline(spark, data_dir).checkpoint(eager=True)
+    past, later = events.filter(F.col("time") < F.lit(cut).cast("timestamp_ntz")), events.filter(F.col("time") >= F.lit(cut).cast("timestamp_ntz"))
+    known = past.filter(F.col("source") == "alarm").select("ip", F.col("label").alias("alarm")).distinct()
+    rules = (M.item_pairs(transactions(past, WINDOW_MINUTES, STEP_MINUTES), known, "ip")
+             .filter(F.col("confidence") >= min_confidence).select("ip", "label", "alarm").checkpoint(eager=True))
+
+    slot = F.floor(F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', time)") / (60 * minutes))
+    keys = ["ip", "alarm"]
+    warnings = (later.filter(F.col("source") == "log").join(rules, ["ip", "label"]).groupBy(*keys, "time").agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("slot", slot).checkpoint(eager=True))
+    alarms = later.filter(F.col("source") == "alarm").select("ip", F.col("label").alias("alarm"), "time").withColumn("slot", slot)
+
+    def met(rows: DataFrame, others: DataFrame, slots: list, in_time) -> DataFrame:
+        others = others.select(*keys, F.col("time").alias("other"), F.explode(F.array(*slots)).alias("slot"))
+        same = [rows[c] == others[c] for c in (*keys, "slot")]
+        return rows.join(others, [*same, in_time(rows["time"], others["other"])], "left_semi")
+
+    reach = F.make_dt_interval(mins=F.lit(minutes))
+    true = met(warnings, alarms, [F.col("slot"), F.col("slot") - 1], lambda t, a: (t < a) & (a <= t + reach))
+    foreseen = met(alarms, warnings, [F.col("slot"), F.col("slot") + 1], lambda a, t: (t < a) & (a <= t + reach))
+    one = F.lit(1).alias("n")
+    counts = ["n_rules", "n_warnings", "n_true", "n_alarms", "n_foreseen"]
+    parts = [rules.select(*keys, one), warnings.select(*keys, "n"), true.select(*keys, "n"), alarms.select(*keys, one), foreseen.select(*keys, one)]
+    rows = None
+    for name, part in zip(counts, parts):
+        part = part.groupBy(*keys).agg(F.sum("n").cast("long").alias("n")).select(*keys, *[(F.col("n") if c == name else F.lit(0)).alias(c) for c in counts])
+        rows = part if rows is None else rows.unionByName(part)
+    total = rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+    return total.select(*keys, *counts, F.try_divide("n_true", "n_warnings").alias("precision"), F.try_divide("n_foreseen", "n_alarms").alias("recall"))
+
+
 # ---- item baskets --------------------------------------------------------
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
