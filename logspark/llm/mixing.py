@@ -79,8 +79,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         share: float = 1.5, most: float = 2.0, seed: int = 42) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with the same columns."""
     taken = written(copies(docs, id_col, text_col, source_col, share, most, seed).filter(F.col("copies") > 0)
-                    .select(F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")), "taken")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
-    return (docs.join(taken.hint("shuffle_hash"), same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_id", "_source", "_copies", "_copy"))
+                    .select("id", "source", "copies"), "taken")
+    # The row stays in one column, so that no name of its own can clash.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row")[id_col].eqNullSafe(F.col("id")) & F.col("row")[source_col].eqNullSafe(F.col("source"))
+    return (rows.join(taken.hint("shuffle_hash"), same)
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from logspark.llm.common import written
+from logspark.operators.labeling import maybe_broadcast
 from logspark.session import new_subdir, ship_package
 
 
@@ -45,6 +46,7 @@ RULES = (
     Rule("hex", "hex-1", r"[0-9a-f]{16,}", 0, 16),
 )
 
+NEW_PART = 10  # an update has at most one new blob for so many rows
 FINDING = "rule_version string, start long, stop long"
 
 
@@ -63,6 +65,15 @@ def _table(spark, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def due_texts(texts: DataFrame, due: DataFrame, update: bool) -> DataFrame:
+    """(blob, text, due) for the rows of ``due`` (path, blob, due).
+
+    In an update few blobs are new, so their list goes to where the texts are.
+    A first scan hashes both sides, which leaves the texts unsorted.
+    """
+    return texts.join(maybe_broadcast(due) if update else due.hint("shuffle_hash"), ["path", "blob"]).select("blob", "text", "due")
+
+
 def scan(versions: DataFrame, id_col: str, text_col: str, ledger: str,
          rules: tuple[Rule, ...] = RULES) -> tuple[DataFrame, DataFrame]:
     """Bring ``ledger`` up to date and return (paths, findings).
@@ -91,10 +102,8 @@ def scan(versions: DataFrame, id_col: str, text_col: str, ledger: str,
                           for text, names in zip(texts, dues)])
 
     ship_package(spark)
-    # The list of blobs due is the small side: it is broadcast when few are
-    # new, and otherwise hashed, so the texts are not sorted.
     texts = versions.select(F.col(id_col).alias("path"), F.unhex(F.sha2(body, 256)).alias("blob"), body.alias("text"))
-    named = texts.join(due.hint("shuffle_hash"), ["path", "blob"]).select("blob", "text", "due")
+    named = due_texts(texts, due, due.count() * NEW_PART <= paths.count())
     # Many rows without an id can hold one text, so one copy is picked before the join.
     unnamed = (texts.filter(F.col("path").isNull()).select("blob", "text").dropDuplicates(["blob"])
                .join(due.filter(F.col("path").isNull()).select("blob", "due"), "blob"))
@@ -146,15 +155,14 @@ def mask_secrets(docs: DataFrame, ledger: str, text_col: str = "text", length_co
     is set to the new text's length where the text changed.  All rows and
     columns stay, repeated rows and null texts included.
     """
-    spark = docs.sparkSession
-    lists = written(span_lists(_table(spark, f"{ledger}/findings", f"blob binary, {FINDING}"), rules)
-                    .withColumnRenamed("blob", "_blob").withColumnRenamed("spans", "_spans"), "span-lists")
-    ship_package(spark)
-    text = F.col(text_col)
-    joined = docs.join(lists, F.unhex(F.sha2(text, 256)) == F.col("_blob"), "left")
-    changed = F.col("_spans").isNotNull()
-    # Only texts with secrets are sent to Python.
-    clean, dirty = joined.filter(~changed), joined.filter(changed).withColumn(text_col, _masked(text, F.col("_spans")))
+    lists = written(span_lists(_table(docs.sparkSession, f"{ledger}/findings", f"blob binary, {FINDING}"), rules), "span-lists")
+    ship_package(docs.sparkSession)
+    # The row stays in one column, so that no name of its own can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    # Texts without secrets don't go to Python.
+    found = (rows.join(maybe_broadcast(lists), F.unhex(F.sha2("text", 256)) == F.col("blob"), "left")
+             .select("row", "text", _masked(F.when(F.col("spans").isNotNull(), F.col("text")), "spans").alias("masked")))
+    new = {text_col: F.coalesce("masked", "text")}
     if length_col:
-        dirty = dirty.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
-    return clean.unionByName(dirty).select(*[F.col(f"`{c}`") for c in docs.columns])
+        new[length_col] = F.when(F.col("masked").isNull(), F.col("row")[length_col]).otherwise(F.length("masked").cast(docs.schema[length_col].dataType))
+    return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -17,7 +17,6 @@ from logspark.functions.ids import dense_index
 from logspark.llm.common import written
 
 SLACK = 0.05
-ROUNDS = 10
 
 
 def _round(state: DataFrame, links: DataFrame, quota: DataFrame, step: int) -> DataFrame:
@@ -43,25 +42,40 @@ def _round(state: DataFrame, links: DataFrame, quota: DataFrame, step: int) -> D
             .select("id", F.when(moved, F.col("to")).otherwise(F.col("shard")).alias("shard"), moved.alias("moved")))
 
 
-def propagate(docs: DataFrame, links: DataFrame, shards: int = 8, rounds: int = ROUNDS) -> DataFrame:
+def _togetherness(state: DataFrame, links: DataFrame) -> int:
+    """The number of ordered pairs of neighbours in one shard; pairs are counted, not listed."""
+    together = links.join(state, "id").groupBy("key", "shard").agg(F.count(F.lit(1)).alias("n"))
+    return together.agg(F.sum(F.col("n").cast("decimal(38,0)") * F.col("n"))).first()[0] or 0
+
+
+def propagate(docs: DataFrame, links: DataFrame, shards: int = 8) -> DataFrame:
     """(id, shard) of every linked document.
 
-    ``docs``: (id), unique; ``links``: (id, key).  Ends when nothing moves, or
-    after ``rounds``.  Unlinked documents fill the shards up later; only where
-    nearly all are linked do the quotas exceed an even share, by ``SLACK``, so
-    that there is room to move.
+    ``docs``: (id), unique; ``links``: (id, key).  Documents start where the
+    hash of their rarest key puts them, or their own hash if that key has more
+    documents than a shard.  The rounds end when nothing moves or when one
+    brings no more neighbours together, which must happen, as their number is
+    bounded.  Unlinked documents fill the shards up later; only where nearly all
+    are linked do the quotas exceed an even share, by ``SLACK``, so that there
+    is room to move.
     """
     spark = docs.sparkSession
-    state = written(links.select("id").distinct().withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")), "shards-0")
-    even = max(docs.count(), (1 + SLACK) * state.count()) / shards
-    quota = spark.range(shards).select(F.col("id").cast("int").alias("shard"),
-                                       F.lit(even).alias("quota"))
-    for step in range(1, rounds + 1):
+    n_docs, sizes = docs.count(), links.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    rarest = links.join(sizes, "key").groupBy("id").agg(F.min(F.struct("n", "key")).alias("rarest"))
+    start = F.when(F.col("rarest.n") * shards <= n_docs, F.xxhash64("rarest.key")).otherwise(F.xxhash64("id"))
+    state = written(rarest.select("id", F.pmod(start, F.lit(shards)).cast("int").alias("shard")), "shards-0")
+    even = max(n_docs, (1 + SLACK) * state.count()) / shards
+    quota = spark.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(even).alias("quota"))
+    together, step = _togetherness(state, links), 0
+    while True:
+        step += 1
         after = written(_round(state, links, quota, step), f"shards-{step}")
-        state = after.select("id", "shard")
         if after.filter("moved").isEmpty():
-            break
-    return state
+            return state
+        now = _togetherness(after, links)
+        if now <= together:
+            return state
+        state, together = after.select("id", "shard"), now
 
 
 def settle(placed: DataFrame, shards: int) -> DataFrame:

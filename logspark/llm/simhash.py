@@ -242,13 +242,15 @@ def keep_representatives(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows are told apart by a number of their own, so ids may repeat or be null.
     """
     work_dir(docs.sparkSession)
-    prints = fingerprints(docs.withColumn("_row", F.struct("*")), "_row", text_col, shingle)
+    # The row stays in one column, so that no name of its own can clash.
+    whole = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
     # Stored once, so that every later step sees the same numbers.
-    rows = written(prints.select("id.*", F.col("fingerprint").alias("_of"), F.monotonically_increasing_id().alias("_row")), "numbered-rows")
-    classes = _classes(rows.select(F.col("_row").alias("id"), F.col("_of").alias("fingerprint")), max_bits)
-    best = (rows.select("_row", "_of", F.col(id_col).alias("_id")).join(classes, F.col("_of") == F.col("_print")).groupBy("root")
-            .agg(F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row")).alias("best")).select("best._row"))
+    rows = written(fingerprints(whole, "doc", "text", shingle).select(
+        F.col("id").alias("doc"), "fingerprint", F.monotonically_increasing_id().alias("row")), "numbered-rows")
+    classes = _classes(rows.select(F.col("row").alias("id"), "fingerprint"), max_bits)
+    best = (rows.select("row", "fingerprint", F.col("doc")[id_col].alias("id")).join(classes, F.col("fingerprint") == F.col("_print")).groupBy("root")
+            .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("best")).select("best.row"))
     # The list is short next to the documents, and broadcast when small, so
     # the texts are shuffled only where many documents go.
-    others = written(rows.select("_row").join(best, "_row", "left_anti"), "others")
-    return rows.join(others, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    others = written(rows.select("row").join(best, "row", "left_anti"), "others")
+    return rows.join(others, "row", "left_anti").select("doc.*")

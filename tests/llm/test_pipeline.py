@@ -32,3 +32,13 @@ def test_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["n_words", "failed", "row", "doc", "fingerprint", "spans", "blob", "masked", "id", "copies", "col", "_row", "_spans", "_id", "a b"]
+    text = "w1 w2 w3 w4 w5 w6 w7 w8 w9 w10 w11 w12 w13 w14 w15 w16 w17 w18 w19 w20 w21 password=abcdefghijklmnop"  # an invented secret
+    docs = spark.createDataFrame([(1, text, "s", 0, *names), (2, text.replace("w1", "v"), "s", 0, *names)],
+                                 f"doc_id long, text string, source string, n_chars long, {', '.join(f'`{n}` string' for n in names)}")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "source", "n_chars", *names] and {tuple(r)[4:] for r in docs.collect()} == {tuple(names)}
