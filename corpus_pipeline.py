@@ -20,10 +20,11 @@ from logspark.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, or whose host does."""
-    measured = quality.measures(docs).withColumn("_failed", quality.base_failed())
-    rates = written(quality.host_rates(written(measured.select("source", "_failed"), "failures"), "source", "_failed"), "host-rates")
+    # The row stays in one column, so that no name of its own can clash with a measure.
+    measured = quality.measures(docs.select(F.struct("*").alias("row"), "text", "source")).withColumn("failed", quality.base_failed())
+    rates = written(quality.host_rates(written(measured.select("source", "failed"), "failures"), "source", "failed"), "host-rates")
     condemned = rates.filter(F.col("rate") > 0.5).select(F.col("host").alias("source"))
-    return measured.filter(~F.col("_failed")).join(condemned, "source", "left_anti").select(docs.columns)
+    return measured.filter(~F.col("failed")).join(condemned, "source", "left_anti").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
