@@ -209,9 +209,10 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
 
 def with_global_starts(found: DataFrame) -> DataFrame:
-    """Turn starts within each file into starts within all files, which are in order of name."""
+    """Turn starts within each file into starts within all files, which are in order of the number in their name."""
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    number = F.regexp_extract("file", "^part-([0-9]+)", 1).try_cast("long")
+    before = F.coalesce(F.sum("n").over(Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = files.select(F.col("file").alias("_file"), before.alias("_before"))
     return (found.join(F.broadcast(offsets), F.col("file") == F.col("_file"))
             .withColumn("start", F.col("start") + F.col("_before")).drop("file", "_file", "_before"))
