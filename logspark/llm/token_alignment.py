@@ -27,7 +27,8 @@ from logspark.llm.pieces import Slots
 from logspark.session import ship_package
 
 HOT_PAIRS = 1 << 18
-KEPT_PAIRS = 1 << 22
+PART = 128  # texts whose links are held at once
+KEPT_PAIRS = 1 << 20
 # How byte-level vocabularies of this family split a text before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACES = re.compile(r"\s ")
@@ -102,7 +103,7 @@ class TokenizerPair:
     the known ones are forgotten, which bounds the memory.
     """
 
-    def __init__(self, byte_tokenizer: str, piece_model: str, most: int = 1 << 18):
+    def __init__(self, byte_tokenizer: str, piece_model: str, most: int = 1 << 17):
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
@@ -122,9 +123,9 @@ class TokenizerPair:
         self.a_sizes = np.array([len(t) for t, _ in sorted(ranks.items(), key=lambda x: x[1])])
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
         self.most = most
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.slots, self.exact, self.groups, self.n_groups = Slots(), np.empty(0, bool), [], np.empty(0, np.int64)
         self.a_ids, self.b_ids = Runs(), Runs()
 
@@ -152,7 +153,7 @@ class TokenizerPair:
         ``groups`` reads ``a1,a2|b1;a3|b2,b3``: the ids of each group on both sides.
         """
         if len(self.slots) > self.most:
-            self._forget()
+            self.forget()
         # str.split is much faster where every space stands alone between words.
         words = [[] if not t else CUT.split(t) if t[0] == " " or t[-1] == " " or SPACES.search(t) else t.split(" ") for t in texts]
         slots = [list(map(self.slots.__getitem__, w)) for w in words]
@@ -198,8 +199,9 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_col: str =
     """
     def of(batches):
         pair = load(byte_tokenizer, piece_model)
-        for part in in_parts(batches, "text", 1 << 19):
+        for part in in_parts(batches, "text", 1 << 18):
             yield pair.align(part["text"]).assign(id=part["id"].to_numpy())
+        pair.forget()  # the process serves other steps too
 
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -218,8 +220,8 @@ def pair_counts(aligned: DataFrame, byte_tokenizer: str, piece_model: str) -> Da
         pair = load(byte_tokenizer, piece_model)
         pairs, n, new = np.empty(0, np.int64), np.empty(0, np.int64), []
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                new.append(pair.links(batch["a"].iloc[at:at + 256], batch["b"].iloc[at:at + 256])[0])
+            for at in range(0, len(batch), PART):
+                new.append(pair.links(batch["a"].iloc[at:at + PART], batch["b"].iloc[at:at + PART])[0])
                 if sum(map(len, new)) > KEPT_PAIRS:
                     more = np.concatenate(new)
                     pairs, n = _summed(np.concatenate([pairs, more]), np.concatenate([n, np.ones(len(more), np.int64)]))
@@ -252,8 +254,8 @@ def with_link_counts(aligned: DataFrame, byte_tokenizer: str, piece_model: str,
     def rate(batches):
         pair = load(byte_tokenizer, piece_model)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
+            for at in range(0, len(batch), PART):
+                part = batch.iloc[at:at + PART]
                 pairs, sizes = pair.links(part["a"], part["b"])
                 owner = np.repeat(np.arange(len(part)), sizes)
                 where = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
