@@ -103,7 +103,7 @@ class TokenizerPair:
     the known ones are forgotten, which bounds the memory.
     """
 
-    def __init__(self, byte_tokenizer: str, piece_model: str, most: int = 1 << 17):
+    def __init__(self, byte_tokenizer: str, piece_model: str, most: int = 1 << 18):
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
@@ -229,6 +229,7 @@ def pair_counts(aligned: DataFrame, byte_tokenizer: str, piece_model: str) -> Da
                     if len(pairs) > KEPT_PAIRS:
                         yield pd.DataFrame({"pair": pairs, "n": n})
                         pairs, n = pairs[:0], n[:0]
+            batch = None  # gone before the next one is read
         more = np.concatenate([pairs[:0], *new])
         pairs, n = _summed(np.concatenate([pairs, more]), np.concatenate([n, np.ones(len(more), np.int64)]))
         yield pd.DataFrame({"pair": pairs, "n": n})
@@ -265,6 +266,7 @@ def with_link_counts(aligned: DataFrame, byte_tokenizer: str, piece_model: str,
                 rare = np.split(pairs[~found], np.cumsum(np.bincount(owner[~found], minlength=len(part)))[:-1])
                 yield part[kept].assign(n_links=sizes, n_best=np.bincount(owner[found], best[where[found]], len(part)).astype(np.int64),
                                         count_sum=total, rare=rare)
+            batch = part = None  # gone before the next one is read
 
     columns = ", ".join(f"`{c}` {aligned.schema[c].dataType.simpleString()}" for c in kept)
     rated = written(aligned.mapInPandas(rate, f"{columns}, n_links long, n_best long, count_sum long, rare array<long>")
