@@ -78,7 +78,7 @@ def test_a_row_has_the_group_of_its_own_message(spark, store):
     by_message = {r.message: r.group_labels for r in copy.filter("message is not null").collect()}
     assert by_message["disk failure alpha"] != by_message["fan speed changed"]
     report = label.label_report(spark, path).collect()
-    assert sorted(r.n_rows for r in report) == [3, 5]  # all rows of the groups' ids
+    assert sorted(r.n_rows for r in report) == [1, 3]  # rows count by their own message, not by their id
     assert all(r.hosts == ["10.0.0.1"] for r in report)
 
 
