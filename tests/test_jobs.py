@@ -79,7 +79,7 @@ def test_a_row_has_the_group_of_its_own_message(spark, store):
     assert by_message["disk failure alpha"] != by_message["fan speed changed"]
     report = label.label_report(spark, path).collect()
     assert sorted(r.n_rows for r in report) == [1, 3]  # rows count by their own message, not by their id
-    assert all(r.hosts == ["10.0.0.1"] for r in report)
+    assert {r.ip for r in report} == {"10.0.0.1"}
 
 
 def test_trained_library_labels_and_grows(spark, store, tmp_path):
