@@ -28,16 +28,6 @@ def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def shuffled_once(df: DataFrame) -> DataFrame:
-    """``df`` for several queries, which all start from the files of its last shuffle.
-
-    Spark would shuffle again for each.  Lost files are made again.
-    """
-    spark = df.sparkSession
-    rows = df._jdf.queryExecution().toRdd()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, df._jdf.schema(), False), spark)
-
-
 def local_components(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For points 0..n-1 joined by the pairs (left, right): each point's smallest reachable point."""
     root = np.arange(n)

@@ -7,15 +7,17 @@ on how frequent the context is; expectation-maximisation finds them on counts
 of a development part of the training documents, against estimates from which
 that part is deleted.
 
-The corpus is shuffled once, grouped by the predicted word, and the counts are
-window sums over the same rows that are scored, so no table of all bigrams is
-built or joined.  Words that make up over 2**-20 of all tokens, less than
-2**20 words, are numbered and known to every task.  The counts of rarer
-contexts are joined by their hash.  Words are told apart by 63-bit hashes.
+Documents are stored as blocks of some million tokens.  Each block asks once
+for each of its words and word pairs: the sorted keys go out in ranges, every
+range is summed up over all blocks, and the counts come back in the order in
+which the block asked.  So a pair moves once per block and not once per
+occurrence, and no task holds more than one block or one range.  Words and
+pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -23,16 +25,19 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logspark.llm.common import in_parts, shuffled_once, written
+from logspark.llm.common import in_parts, written
 from logspark.session import ship_package
 
-BITS = 20
+BLOCK = 1 << 21  # tokens
+RANGE = 1 << 20  # tokens of the corpus for each range of keys
 END = b" "  # the end of a text, also the context of its first word; no word holds a space
 FOLDS, HELD_OUT, DEVELOPMENT = 7, 2, 0
 STEPS = 4  # per doubling of a probability, when counts are summed up for the weights
+MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that a word and its context don't change places
 
 
 def fold(doc_id) -> int:
@@ -41,76 +46,104 @@ def fold(doc_id) -> int:
     return 0 if part == HELD_OUT else 2 if part == DEVELOPMENT else 1
 
 
-def _hashed(batches: Iterator[pd.DataFrame]):
-    """(ids, folds, ends, hashes): the word hashes of some documents; text i's end token is at ends[i]."""
-    for part in in_parts(batches, "text"):
-        texts = [[*(t or "").encode().lower().split(), END] for t in part["text"]]
-        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) - 1
-        ids = [None if pd.isna(i) else int(i) for i in part["id"]]
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(texts)), np.uint64, int(ends[-1]) + 1)
-        # The highest bit makes every hash a negative long, apart from the numbers of frequent words.
-        yield part["id"], np.array([fold(i) for i in ids], np.int64), ends, hashes | np.uint64(1 << 63)
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed: all lowest bytes first, then all second ones, and so on."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _count_words(batches):
-    for _, folds, ends, words in _hashed(batches):
-        parts = np.repeat(folds, np.diff(ends, prepend=-1))
-        found, place = np.unique(words[parts > 0], return_inverse=True)
-        yield pd.DataFrame({"word": found.view(np.int64), "n": np.bincount(place, minlength=len(found)),
-                            "held": np.bincount(place, parts[parts > 0] == 2, len(found)).astype(np.int64)})
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _tokens(docs: DataFrame, hashes: np.ndarray, numbers: np.ndarray) -> DataFrame:
-    """(word, context, doc, fold, n): the tokens of every document.
+def _block(number: int, parts: list[tuple]) -> pd.DataFrame:
+    ids, sizes, words = zip(*parts)
+    found, place, n = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")  # frequent words get small numbers, which compress well
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return pd.DataFrame({"block": [uuid.uuid4().int >> 65], "fold": [number], "tokens": [len(place)], "ids": [",".join(chain.from_iterable(ids))],
+                         "sizes": [packed(np.concatenate(sizes))], "words": [packed(found[order])], "places": [packed(rank[place])]})
 
-    ``word`` is the hash of a rare word.  For a numbered one it holds the
-    number, and in its low bits the context's number or a part of its hash, so
-    that a frequent word's rows spread.  ``context`` is the context's number or
-    hash, or 0 where ``word`` holds its number.
-    """
+
+def _blocks(batches: Iterator[pd.DataFrame], most: int):
+    """Documents as blocks of word hashes; all documents of a block are of one fold."""
+    waiting, tokens = [[], [], []], [0, 0, 0]
+    for part in in_parts(batches, "text"):
+        folds = np.array([fold(i) for i in part["id"]])
+        for number in np.unique(folds):
+            rows = part[folds == number]
+            texts = [[*t.encode().lower().split(), END] for t in rows["text"]]
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(texts)), np.uint64, int(sizes.sum()))
+            waiting[number].append((list(rows["id"]), sizes, words))
+            tokens[number] += len(words)
+            if tokens[number] >= most:
+                yield _block(number, waiting[number])
+                waiting[number], tokens[number] = [], 0
+    for number, parts in enumerate(waiting):
+        if parts:
+            yield _block(number, parts)
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """The key of each word with the one before it; a block's first word follows an end, its last one."""
+    return words * MIX + np.roll(words, 1)
+
+
+def _asked(blocks: DataFrame, bits: int) -> DataFrame:
+    """(pair, range, block, fold, keys, n): the words and pairs of every block, in ranges by their highest ``bits``."""
     def of(batches):
-        low = (1 << BITS) - 1
-        for ids, folds, ends, words in _hashed(batches):
-            place = np.minimum(np.searchsorted(hashes, words), max(len(hashes) - 1, 0))
-            number = np.where(hashes[place] == words, numbers[place], 0) if len(hashes) else np.zeros(len(words), np.int64)
-            words = words.view(np.int64)
-            before, context = np.roll(number, 1), np.roll(words, 1)  # every text follows an end, the last word of all
-            doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
-            common = (number > 0) & (before > 0)
-            # A pair that a text repeats is one row, so no pair has more rows than documents.
-            keys, n = np.unique(doc[common] << 2 * BITS | number[common] << BITS | before[common], return_counts=True)
-            number, before, context, words, rare = (x[~common] for x in (number, before, context, words, doc))
-            doc = np.concatenate([keys >> 2 * BITS, rare])
-            yield pd.DataFrame({
-                "word": np.concatenate([keys & (1 << 2 * BITS) - 1, np.where(number > 0, number << BITS | context & low, words)]),
-                "context": np.concatenate([np.zeros(len(keys), np.int64), np.where(before > 0, before, context)]),
-                "doc": ids.iloc[doc].to_numpy(), "fold": folds[doc], "n": np.concatenate([n, np.ones(len(rare), np.int64)])})
-
-    return docs.mapInPandas(of, "word long, context long, doc long, fold tinyint, n int")
-
-
-def _counted(tokens: DataFrame, contexts: DataFrame, words: DataFrame) -> DataFrame:
-    """``tokens`` with their counts in the training documents, and those in its development part (``held_``).
-
-    c1, c2, c12: of the context, the word, and the word after the context.
-    """
-    def total(least: int, *keys: str) -> Column:
-        return F.sum(F.when(F.col("fold") >= least, F.col("n")).otherwise(0)).over(Window.partitionBy(*keys))
-    # One shuffle serves the sums over words and those over pairs, and every use of the result.
-    rows = shuffled_once(tokens.repartition("word").select(
-        "*", total(1, "word", "context").alias("c12"), total(2, "word", "context").alias("held_c12"),
-        total(1, "word").alias("_c2"), total(2, "word").alias("_held_c2")))
-    number = F.when(F.col("word") > 0, F.shiftright("word", BITS))
-    context = F.when(F.col("context") == 0, F.col("word").bitwiseAND((1 << BITS) - 1)).otherwise(F.col("context"))
-    numbered = contexts.select(F.col("number").alias("_word"), F.col("n").alias("_n"), F.col("held").alias("_held"))
-
-    def after(some: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-        counts = counts.select(F.col(key).alias("_key"), F.col("n").alias("c1"), F.col("held").alias("held_c1"))
-        return (some.withColumn("_context", context).join(F.broadcast(counts) if key == "number" else counts, F.col("_context") == F.col("_key"), "left")
-                .join(F.broadcast(numbered), number == F.col("_word"), "left")
-                .select("doc", "fold", "n", "c1", "held_c1", "c12", "held_c12", F.coalesce("_n", "_c2").alias("c2"),
-                        F.coalesce("_held", "_held_c2").alias("held_c2")))
-    return after(rows.filter("context >= 0"), contexts, "number").unionByName(after(rows.filter("context < 0"), words, "word"))
+        for batch in batches:
+            for row in batch.itertuples():
+                words = unpacked(row.words)[unpacked(row.places)]
+                for pair, keys in ((False, words), (True, _pairs(words))):
+                    keys, n = np.unique(keys, return_counts=True)
+                    ranges = (keys >> np.uint64(64 - bits)).astype(np.int64)
+                    cuts = np.flatnonzero(np.diff(ranges)) + 1
+                    yield pd.DataFrame({
+                        "pair": pair, "range": ranges[np.concatenate([[0], cuts])], "block": row.block, "fold": row.fold,
+                        "keys": [packed(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys, cuts)],
+                        "n": [packed(x) for x in np.split(n * (row.fold > 0), cuts)]})
+
+    return blocks.select("block", "fold", "words", "places").mapInPandas(
+        of, "pair boolean, range long, block long, fold int, keys binary, n binary")
+
+
+def _answered(rows: pd.DataFrame) -> pd.DataFrame:
+    """For one range: each block's keys give way to their counts in all training documents, and in the development part (``held``)."""
+    keys = [np.cumsum(unpacked(k)) for k in rows["keys"]]
+    sizes = np.fromiter(map(len, keys), np.int64, len(keys))
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    n = np.concatenate([unpacked(x) for x in rows["n"]])
+    total = np.bincount(place, n, len(found))
+    held = np.bincount(place, n * np.repeat(rows["fold"].to_numpy() == 2, sizes), len(found))
+    cuts = np.cumsum(sizes)[:-1]
+    known = np.zeros(len(rows), np.int64)
+    known[0] = np.count_nonzero(total)
+    # Only development blocks need the counts of the development part.
+    return rows[["pair", "range", "block", "fold"]].assign(
+        n=[packed(x) for x in np.split(total[place], cuts)], known=known,
+        held=[packed(x) if f == 2 else None for x, f in zip(np.split(held[place], cuts), rows["fold"])])
+
+
+def _token_counts(block, answers: pd.DataFrame, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(c1, c2, c12) for every token of a block: counts of its context, of itself, and of itself after its context."""
+    answers = answers.sort_values(["pair", "range"])
+    of_words, of_pairs = (np.concatenate([unpacked(x) for x in answers.loc[answers["pair"] == pair, column]]).astype(np.int64) for pair in (False, True))
+    vocabulary, places = unpacked(block.words), unpacked(block.places)
+    by_place = np.empty(len(vocabulary), np.int64)
+    by_place[np.argsort(vocabulary)] = of_words
+    c2 = by_place[places]
+    return np.roll(c2, 1), c2, of_pairs[np.unique(_pairs(vocabulary[places]), return_inverse=True)[1]]
+
+
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """How often a count can be halved: its bucket; -1 for none."""
+    return np.where(counts > 0, np.frexp(counts.astype(float))[1] - 1, -1)
+
+
+def _share(n: np.ndarray, of) -> np.ndarray:
+    return np.divide(n, of, out=np.zeros(len(n)), where=np.asarray(of) > 0)
 
 
 def mixture_weights(events: pd.DataFrame, equal: float, rounds: int = 200) -> dict[int, np.ndarray]:
@@ -129,56 +162,70 @@ def mixture_weights(events: pd.DataFrame, equal: float, rounds: int = 200) -> di
     return found
 
 
-def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _development_events(blocks: DataFrame, answers: DataFrame, deleted: int) -> pd.DataFrame:
+    """(bucket, p2, p1, n) of the development part, by estimates from the ``deleted`` tokens that remain without it.
+
+    Estimates are rounded, so there are some thousand combinations at most, whatever the corpus.
+    """
+    def of(rows, found):
+        block = next(rows.itertuples())
+        c1, c2, c12 = (n - held for n, held in zip(_token_counts(block, found, "n"), _token_counts(block, found, "held")))
+        # Contexts that only the development part has stand for unknown ones, bucket -1.
+        events = pd.DataFrame({"bucket": _levels(c1)})
+        for name, p in (("p2", _share(c12, c1)), ("p1", c2 / max(1, deleted))):
+            events[name] = np.where(p > 0, np.round(np.log2(np.where(p > 0, p, 1)) * STEPS), 1).astype(int)  # 1: never seen
+        return events.groupby(["bucket", "p2", "p1"]).size().reset_index(name="n")
+
+    events = (blocks.filter("fold = 2").select("block", "words", "places").groupBy("block")
+              .cogroup(answers.filter("fold = 2").select("block", "pair", "range", "n", "held").groupBy("block"))
+              .applyInPandas(of, "bucket int, p2 int, p1 int, n long").groupBy("bucket", "p2", "p1").agg(F.sum("n").alias("n")).toPandas())
+    for p in ("p1", "p2"):
+        events[p] = np.where(events[p] > 0, 0.0, np.exp2(events[p].astype(float) / STEPS))
+    return events
+
+
+def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_tokens: int = BLOCK, range_tokens: int = RANGE) -> DataFrame:
     """(id_col, held_out, n_tokens, n_known, train_tokens, base_score, score) per document.
 
     A-Z are lower-cased; a text's tokens are its words and one end.  Null
     texts are empty and have the end only.  ``score`` is the model's log10
     probability of the text and ``base_score`` that of add-one unigrams.  Rows
     that share an id, null included, are scored together.  Without training
-    documents every word is unknown.
+    documents every word is unknown.  Other columns are ignored.  The sizes of
+    blocks and ranges bound a task's memory and don't change the result.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    words = written(rows.mapInPandas(_count_words, "word long, n long, held long").groupBy("word")
-                    .agg(F.sum("n").alias("n"), F.sum("held").alias("held")), "word-counts")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("held"), F.lit(0)).alias("held"),
-                      F.count(F.lit(1)).alias("known")).first()
-    known = total.known + 1  # and all unknown words as one
-    # Fewer than 2**BITS words can have so large a share of the tokens.
-    common = words.filter(F.col("n") * (1 << BITS) > total.n).toPandas()
-    common["hash"] = common["word"].to_numpy(np.int64).view(np.uint64)
-    common = common.sort_values("hash")
-    hashes, numbers = common["hash"].to_numpy(np.uint64), np.arange(1, len(common) + 1)
-    contexts = spark.createDataFrame(pd.DataFrame({"number": numbers, "n": common["n"].to_numpy(), "held": common["held"].to_numpy()}),
-                                     "number long, n long, held long")
-    counted = _counted(_tokens(rows, hashes, numbers), contexts, words)
-
-    def bucket(n: Column) -> Column:
-        return F.coalesce(F.floor(F.log2(n)), F.lit(-1)).cast("int")
-
-    def binned(p: Column) -> Column:
-        return F.when(p > 0, F.round(F.log2(p) * STEPS)).cast("int")
-    # Contexts that only the development part has stand for unknown ones, bucket -1.
-    left = F.col("c1") - F.col("held_c1")
-    p2 = (F.col("c12") - F.col("held_c12")) / F.nullif(left, F.lit(0))
-    p1 = (F.col("c2") - F.col("held_c2")) / F.lit(max(1, total.n - total.held))
-    # At most some thousand combinations, whatever the corpus.
-    events = (counted.filter("fold = 2").groupBy(bucket(left).alias("bucket"), binned(p2).alias("p2"), binned(p1).alias("p1"))
-              .agg(F.sum("n").alias("n")).toPandas())
-    for p in ("p1", "p2"):
-        events[p] = np.exp2(events[p].astype(float) / STEPS).fillna(0.0)
-    weights = mixture_weights(events, 1 / known)
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long").cast("string"), F.lit("")).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    blocks = written(rows.mapInPandas(
+        lambda batches: _blocks(batches, block_tokens),
+        "block long, fold int, tokens long, ids string, sizes binary, words binary, places binary"), "token-blocks")
+    tokens = dict(blocks.groupBy("fold").agg(F.sum("tokens")).collect())
+    held = tokens.get(2, 0)
+    total = tokens.get(1, 0) + held
+    answers = written(_asked(blocks, max(1, (sum(tokens.values()) // range_tokens).bit_length())).groupBy("pair", "range").applyInPandas(
+        _answered, "pair boolean, range long, block long, fold int, n binary, known long, held binary"), "token-counts")
+    known = answers.filter("not pair").agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0] + 1  # and all unknown words as one
+    weights = mixture_weights(_development_events(blocks, answers, total - held), 1 / known)
 
     spare = weights.pop(-1, np.array([0.0, 0.5, 0.5]))[1:]
     # A bucket without development counts takes the weights of the nearest one that has some.
-    levels = [np.array([0.0, *spare / spare.sum()])] + [
-        weights[min(weights, key=lambda b: abs(b - level))] if weights else np.array([0.0, 0.5, 0.5]) for level in range(64)]
-    w2, w1, w0 = (F.array(*[F.lit(float(w[i])) for w in levels])[bucket(F.col("c1")) + 1] for i in range(3))
-    p = (w2 * F.coalesce(F.col("c12") / F.nullif("c1", F.lit(0)), F.lit(0.0)) + w1 * F.col("c2") / F.lit(max(1, total.n)) + w0 / F.lit(known))
-    base = (F.col("c2") + 1) / F.lit(total.n + known)
-    return counted.groupBy("doc").agg(
-        (F.max("fold") == 0).alias("held_out"), F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c2") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(total.n).cast("long").alias("train_tokens"), F.sum(F.col("n") * F.log10(base)).alias("base_score"),
-        F.sum(F.col("n") * F.log10(p)).alias("score")).withColumnRenamed("doc", id_col)
+    by_level = np.array([[0.0, *spare / spare.sum()]] + [
+        weights[min(weights, key=lambda b: abs(b - level))] if weights else [0.0, 0.5, 0.5] for level in range(64)])
+
+    def of(rows, found):
+        block = next(rows.itertuples())
+        c1, c2, c12 = _token_counts(block, found, "n")
+        w2, w1, w0 = by_level[_levels(c1) + 1].T
+        p = w2 * _share(c12, c1) + w1 * c2 / max(1, total) + w0 / known
+        sizes = unpacked(block.sizes).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        return pd.DataFrame({"id": block.ids.split(","), "held_out": block.fold == 0, "n_tokens": sizes,
+                             "n_known": np.add.reduceat((c2 > 0).astype(np.int64), starts),
+                             "base_score": np.add.reduceat(np.log10((c2 + 1) / (total + known)), starts),
+                             "score": np.add.reduceat(np.log10(p), starts)})
+
+    scored = (blocks.drop("tokens").groupBy("block").cogroup(answers.select("block", "pair", "range", "n").groupBy("block"))
+              .applyInPandas(of, "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
+    return scored.groupBy(F.expr("cast(nullif(id, '') as long)").alias(id_col)).agg(
+        F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))

@@ -30,31 +30,59 @@ def slow_tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [" "]
 
 
-@pytest.mark.parametrize("bits", [20, 7])
-def test_counts_and_held_out_texts(spark, monkeypatch, bits):
-    monkeypatch.setattr(language_model, "BITS", bits)
+def slow_scores(docs):
+    """{id: log10 probability}, word by word from dictionaries of counts."""
+    texts = {i: [" ", *slow_tokens(t)] for i, t in docs}
+    folds = {i: zlib.crc32(str(i).encode()) % 7 for i in texts}
+    words, pairs = ({dev: Counter(x for i, t in texts.items() if folds[i] == 0 or not dev and folds[i] != 2 for x in of(t)) for dev in (False, True)}
+                    for of in (lambda t: t[1:], lambda t: zip(t, t[1:])))
+    total, left, equal = sum(words[False].values()), sum(words[False].values()) - sum(words[True].values()), 1 / (len(words[False]) + 1)
+
+    def rounded(p):
+        return 2 ** (round(math.log2(p) * 4) / 4) if p else 0.0
+
+    def level(n):
+        return n.bit_length() - 1
+    events = []
+    for i, t in texts.items():
+        for before, word in zip(t, t[1:]) if folds[i] == 0 else ():
+            c1, c2 = (words[False][w] - words[True][w] for w in (before, word))
+            c12 = pairs[False][before, word] - pairs[True][before, word]
+            events.append((level(c1), rounded(c12 / c1 if c1 else 0), rounded(c2 / left), 1))
+    weights = language_model.mixture_weights(pd.DataFrame(events, columns=["bucket", "p2", "p1", "n"]), equal)
+    spare = weights.pop(-1, [0, 0.5, 0.5])
+
+    def p(before, word):
+        c1 = words[False][before]
+        if c1:
+            w2, w1, w0 = weights[min(weights, key=lambda b: abs(b - level(c1)))]
+        else:
+            w2, w1, w0 = 0, spare[1] / (spare[1] + spare[2]), spare[2] / (spare[1] + spare[2])
+        return w2 * (pairs[False][before, word] / c1 if c1 else 0) + w1 * words[False][word] / total + w0 * equal
+    return {i: sum(math.log10(p(*x)) for x in zip(t, t[1:])) for i, t in texts.items()}
+
+
+@pytest.mark.parametrize("sizes", [{}, {"block_tokens": 500, "range_tokens": 300}])
+def test_counts_and_scores(spark, sizes):
     docs = made_up_docs()
     table = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, n int").repartition(4)
-    got = {r.doc_id: r for r in language_model.score(table).collect()}
+    got = {r.doc_id: r for r in language_model.score(table, **sizes).collect()}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in docs}
     counts = Counter(w for i, t in docs if not held[i] for w in slow_tokens(t))
-    total, known = sum(counts.values()), len(counts)
+    total, known, want = sum(counts.values()), len(counts), slow_scores(docs)
     assert len(got) == len(docs)
     for i, t in docs:
         r, words = got[i], slow_tokens(t)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[i], len(words), sum(counts[w] > 0 for w in words), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + known + 1)) for w in words), rel_tol=1e-9)
-        assert r.score < 0
+        assert math.isclose(r.score, want[i], rel_tol=1e-9)
     new = [r for r in got.values() if r.held_out]
-    assert sum(r.score for r in new) > sum(r.base_score for r in new) * (0.75 if bits == 20 else 1)
+    assert sum(r.score for r in new) > sum(r.base_score for r in new) * 0.75
 
 
-def test_rare_contexts_count_like_frequent_ones(spark, monkeypatch):
-    table = spark.createDataFrame(made_up_docs(), "doc_id long, text string").repartition(4)
-    want = {r.doc_id: r.score for r in language_model.score(table).collect()}
-    monkeypatch.setattr(language_model, "BITS", 5)  # most words are rare
-    got = {r.doc_id: r.score for r in language_model.score(table).collect()}
-    assert got.keys() == want.keys() and all(math.isclose(got[i], want[i], rel_tol=1e-9) for i in want)
+def test_packed_numbers_come_back():
+    for values in ([], [0], [2**64 - 1, 0, 258, 2**40]):
+        assert language_model.unpacked(language_model.packed(np.array(values, np.uint64))).tolist() == values
 
 
 def test_weights_see_every_word(spark, monkeypatch):
