@@ -25,11 +25,10 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logspark.llm.common import in_parts, written
+from logspark.llm.common import in_parts, packed, unpacked, written
 from logspark.session import ship_package
 
 BLOCK = 1 << 21  # tokens
@@ -46,15 +45,6 @@ def fold(doc_id) -> int:
     return 0 if part == HELD_OUT else 2 if part == DEVELOPMENT else 1
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Whole numbers, compressed: all lowest bytes first, then all second ones, and so on."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
-
-
 def _block(number: int, parts: list[tuple]) -> pd.DataFrame:
     ids, sizes, words = zip(*parts)
     found, place, n = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)

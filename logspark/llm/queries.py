@@ -105,7 +105,4 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How a byte-level and a SentencePiece tokenizer agree on every document, and how common its pairs of linked ids are."""
     files = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    aligned = token_alignment.align(read_table(spark, data_dir, "documents", ["doc_id", "text"]), *files).select(
-        "doc_id", "a", "b", F.size("a").cast("long").alias("n_a"), F.size("b").cast("long").alias("n_b"), "n_groups",
-        F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
-    return token_alignment.with_link_counts(written(aligned, "aligned", "zstd"), *files)
+    return token_alignment.link_counts(read_table(spark, data_dir, "documents", ["doc_id", "text"]), *files)

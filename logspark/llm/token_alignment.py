@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -22,12 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logspark.llm.common import in_parts, written
+from logspark.llm.common import in_parts, packed, unpacked, written
 from logspark.llm.pieces import Slots
 from logspark.session import ship_package
 
 HOT_PAIRS = 1 << 18
-PART = 128  # texts whose links are held at once
+PART = 1 << 18  # characters that are aligned at once
 KEPT_PAIRS = 1 << 20
 # How byte-level vocabularies of this family split a text before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -199,7 +200,7 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_col: str =
     """
     def of(batches):
         pair = load(byte_tokenizer, piece_model)
-        for part in in_parts(batches, "text", 1 << 18):
+        for part in in_parts(batches, "text", PART):
             yield pair.align(part["text"]).assign(id=part["id"].to_numpy())
         pair.forget()  # the process serves other steps too
 
@@ -209,71 +210,88 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_col: str =
             .mapInPandas(of, f"id {kind}, a array<int>, b array<int>, groups string, n_groups long").withColumnRenamed("id", id_col))
 
 
-def _summed(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(pairs, return_inverse=True)
-    return found, np.bincount(where, n, len(found)).astype(np.int64)
+def _aligned_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
+    """The ids of both tokenizers for (id, text) rows, a block of texts in each row."""
+    def of(batches):
+        pair = load(byte_tokenizer, piece_model)
+        for part in in_parts(batches, "text", PART):
+            rows = pair.align(part["text"])
+            block = {"id": part["id"].tolist(), "groups_sha256": [sha256(g.encode()).hexdigest() if g else "" for g in rows["groups"]],
+                     "n_groups": packed(rows["n_groups"].to_numpy())}
+            for side in ("a", "b"):
+                block |= {side: packed(np.concatenate(list(rows[side]))), f"n_{side}": packed(rows[side].str.len().to_numpy())}
+            yield pd.DataFrame([block])
+        pair.forget()  # the process serves other steps too
+
+    return written(docs.mapInPandas(of, "id array<string>, groups_sha256 array<string>, n_groups binary, a binary, n_a binary, b binary, n_b binary"),
+                   "aligned")
 
 
-def pair_counts(aligned: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
+def _ids(block) -> list[list[np.ndarray]]:
+    """Both tokenizers' ids of each text of a block."""
+    return [np.split(unpacked(ids).astype(np.int64), np.cumsum(unpacked(n).astype(np.int64))[:-1]) for ids, n in ((block.a, block.n_a), (block.b, block.n_b))]
+
+
+def _pair_counts(blocks: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
     """(pair, n, best): how often the corpus links two ids, and whether no other id is linked to b's more often."""
     def count(batches):
         pair = load(byte_tokenizer, piece_model)
-        pairs, n, new = np.empty(0, np.int64), np.empty(0, np.int64), []
+        pairs, n = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), PART):
-                new.append(pair.links(batch["a"].iloc[at:at + PART], batch["b"].iloc[at:at + PART])[0])
-                if sum(map(len, new)) > KEPT_PAIRS:
-                    more = np.concatenate(new)
-                    pairs, n = _summed(np.concatenate([pairs, more]), np.concatenate([n, np.ones(len(more), np.int64)]))
-                    new = []
-                    if len(pairs) > KEPT_PAIRS:
-                        yield pd.DataFrame({"pair": pairs, "n": n})
-                        pairs, n = pairs[:0], n[:0]
-            batch = None  # gone before the next one is read
-        more = np.concatenate([pairs[:0], *new])
-        pairs, n = _summed(np.concatenate([pairs, more]), np.concatenate([n, np.ones(len(more), np.int64)]))
+            for block in batch.itertuples():
+                found, times = np.unique(pair.links(*_ids(block))[0], return_counts=True)
+                pairs, where = np.unique(np.concatenate([pairs, found]), return_inverse=True)
+                n = np.bincount(where, np.concatenate([n, times]), len(pairs)).astype(np.int64)
+                if len(pairs) > KEPT_PAIRS:
+                    yield pd.DataFrame({"pair": pairs, "n": n})
+                    pairs, n = pairs[:0], n[:0]
         yield pd.DataFrame({"pair": pairs, "n": n})
 
-    pairs = written(aligned.select("a", "b").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = written(blocks.select("a", "n_a", "b", "n_b").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
                     .withColumn("second", F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))), "pair-counts")
     most = pairs.groupBy("second").agg(F.max("n").alias("most"))  # one row per id of b
     return written(pairs.join(most, "second").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "linked-ids")
 
 
-def with_link_counts(aligned: DataFrame, byte_tokenizer: str, piece_model: str, hot_pairs: int = HOT_PAIRS) -> DataFrame:
-    """Stored rows of ``align`` with n_links, n_best and count_sum in place of a, b and groups.
+def link_counts(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text",
+                hot_pairs: int = HOT_PAIRS) -> DataFrame:
+    """(id_col, n_a, n_b, n_groups, groups_sha256, n_links, n_best, count_sum) for every row.
 
     A link's count is how often the corpus links its two ids.  ``count_sum``
     adds them up over a row's links; ``n_best`` are the links whose count is
-    the highest that b's id has.
+    the highest that b's id has.  ``groups_sha256`` digests the groups as
+    ``align`` writes them.  Rows without tokens, as defined there, have zeros
+    and an empty digest.  Null ids and repeated rows stay as they are.
     """
-    counts = pair_counts(aligned, byte_tokenizer, piece_model)
+    ship_package(docs.sparkSession)
+    blocks = _aligned_blocks(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")), byte_tokenizer, piece_model)
+    counts = _pair_counts(blocks, byte_tokenizer, piece_model)
     hot = counts.orderBy(F.desc("n"), "pair").limit(hot_pairs).toPandas().sort_values("pair")
     known, n, best = hot["pair"].to_numpy(), hot["n"].to_numpy(), hot["best"].to_numpy(bool)
-    kept = [c for c in aligned.columns if c not in ("a", "b", "groups")]
 
     def rate(batches):
         pair = load(byte_tokenizer, piece_model)
         for batch in batches:
-            for at in range(0, len(batch), PART):
-                part = batch.iloc[at:at + PART]
-                pairs, sizes = pair.links(part["a"], part["b"])
-                owner = np.repeat(np.arange(len(part)), sizes)
+            for block in batch.itertuples():
+                pairs, sizes = pair.links(*_ids(block))
+                owner = np.repeat(np.arange(len(sizes)), sizes)
                 where = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
                 found = known[where] == pairs if len(known) else np.zeros(len(pairs), bool)
-                total = np.zeros(len(part), np.int64)
+                total = np.zeros(len(sizes), np.int64)
                 np.add.at(total, owner[found], n[where[found]])
-                rare = np.split(pairs[~found], np.cumsum(np.bincount(owner[~found], minlength=len(part)))[:-1])
-                yield part[kept].assign(n_links=sizes, n_best=np.bincount(owner[found], best[where[found]], len(part)).astype(np.int64),
-                                        count_sum=total, rare=rare)
-            batch = part = None  # gone before the next one is read
-
-    columns = ", ".join(f"`{c}` {aligned.schema[c].dataType.simpleString()}" for c in kept)
-    rated = written(aligned.mapInPandas(rate, f"{columns}, n_links long, n_best long, count_sum long, rare array<long>")
+                rare = np.split(pairs[~found], np.cumsum(np.bincount(owner[~found], minlength=len(sizes)))[:-1])
+                yield pd.DataFrame({
+                    "id": block.id, **{c: unpacked(getattr(block, c)).astype(np.int64) for c in ("n_a", "n_b", "n_groups")},
+                    "groups_sha256": block.groups_sha256, "n_links": sizes, "count_sum": total,
+                    "n_best": np.bincount(owner[found], best[where[found]], len(sizes)).astype(np.int64), "rare": rare})
+
+    rated = written(blocks.mapInPandas(rate, "id string, n_a long, n_b long, n_groups long, groups_sha256 string, n_links long, "
+                                             "count_sum long, n_best long, rare array<long>")
                     .withColumn("row", F.monotonically_increasing_id()), "rated-links")
     # Each of these pairs makes up less than one part in ``hot_pairs`` of all links.
     rest = (rated.select("row", F.explode("rare").alias("pair")).join(counts, "pair").groupBy("row")
             .agg(F.sum("n").alias("more"), F.sum(F.col("best").cast("long")).alias("more_best")))
     return (rated.join(rest, "row", "left")
-            .select(*kept, "n_links", (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
+            .select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_a", "n_b", "n_groups", "groups_sha256", "n_links",
+                    (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
                     (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum")))

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from logspark.llm import language_model
+from logspark.llm.common import packed, unpacked
 
 
 def made_up_docs():
@@ -82,7 +83,7 @@ def test_counts_and_scores(spark, sizes):
 
 def test_packed_numbers_come_back():
     for values in ([], [0], [2**64 - 1, 0, 258, 2**40]):
-        assert language_model.unpacked(language_model.packed(np.array(values, np.uint64))).tolist() == values
+        assert unpacked(packed(np.array(values, np.uint64))).tolist() == values
 
 
 def test_weights_see_every_word(spark, monkeypatch):

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -51,10 +52,11 @@ def slow_rows(texts):
 @pytest.mark.parametrize("hot_pairs", [A.HOT_PAIRS, 5, 0])
 def test_links_and_groups_match_a_plain_version(spark, hot_pairs):
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)] + [(None, None, "x")], "doc_id long, text string, a string")
-    aligned = A.written(A.align(table, *FILES).selectExpr("*", "groups as text", "size(a) as n_a", "size(b) as n_b"), "aligned")
-    rows = A.with_link_counts(aligned, *FILES, hot_pairs=hot_pairs).orderBy(A.F.asc_nulls_last("doc_id")).collect()
-    got = [(r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.text) for r in rows]
+    groups = {r.doc_id: r.groups for r in A.align(table, *FILES).collect()}
+    rows = A.link_counts(table, *FILES, hot_pairs=hot_pairs).orderBy(A.F.asc_nulls_last("doc_id")).collect()
+    got = [(r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, groups[r.doc_id]) for r in rows]
     assert got == slow_rows([*TEXTS, None])
+    assert [r.groups_sha256 for r in rows] == [sha256(g.encode()).hexdigest() if g else "" for *_, g in got]
 
 
 def test_common_ends_of_any_lists():
@@ -70,5 +72,5 @@ def test_common_ends_of_any_lists():
 
 
 def test_no_texts(spark):
-    none = A.written(A.align(spark.createDataFrame([], "doc_id long, text string"), *FILES), "aligned")
-    assert A.with_link_counts(none, *FILES).count() == 0
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert A.align(none, *FILES).count() == A.link_counts(none, *FILES).count() == 0
