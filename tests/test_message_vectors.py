@@ -29,3 +29,10 @@ def test_message_text_is_not_copied_to_its_tokens(spark, logs_dir):
     vectors = logs.vectorize_messages(spark, logs_dir)
     assert "message" not in columns_copied_per_token(vectors)
     assert sorted((r.log_id, r.n_terms) for r in vectors.collect()) == [(0, 600), (1, 2), (2, 600), (5, 2)]
+
+
+def test_vectors_are_mapped_back_by_number(spark, logs_dir):
+    found = logs.devectorize_vectors(spark, logs_dir)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[vector#", plan)  # a vector as key would be copied to each of its terms
+    assert {r.log_id: " ".join(r.tokens) for r in found.collect()} == {0: LONG, 1: "fan speed", 2: LONG, 5: "fan speed"}
