@@ -36,3 +36,9 @@ def test_vectors_are_mapped_back_by_number(spark, logs_dir):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Aggregate \[vector#", plan)  # a vector as key would be copied to each of its terms
     assert {r.log_id: " ".join(r.tokens) for r in found.collect()} == {0: LONG, 1: "fan speed", 2: LONG, 5: "fan speed"}
+
+
+def test_equal_vectors_are_tagged_without_copied_texts(spark, logs_dir):
+    vectors = logs.message_vectors(spark, logs_dir)
+    assert "message" not in columns_copied_per_token(vectors)
+    assert sorted(r.log_ids for r in logs.tag_vectors(spark, logs_dir).collect()) == [[0, 2], [1, 5]]
