@@ -168,6 +168,21 @@ def test_containment_equals_brute_force(spark):
     assert len(got) == len(rows)
 
 
+def test_labelling_computes_the_tokens_of_each_row_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def words(text):
+        calls.add(1)
+        return text.split()
+
+    rows = spark.createDataFrame([(i, f"disk error {i % 3}") for i in range(40)], "id long, message string")
+    feats = spark.createDataFrame([("A", "disk 1"), ("B", "disk")], "label string, feature string")
+    labelled = LB.label_by_containment(rows.withColumn("tokens", words("message")), feats)
+    assert {(r.id, r.label) for r in labelled.collect()} == {(i, "A" if i % 3 == 1 else "B") for i in range(40)}
+    assert calls.value == 40
+
+
 def test_sliding_transactions_golden(spark):
     import datetime as dt
     t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
