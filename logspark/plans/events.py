@@ -22,16 +22,19 @@ def label_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     def events(source: str, rows: DataFrame, record_id, time: str, ip) -> DataFrame:
         return rows.select(F.lit(source).alias("source"), record_id.alias("record_id"),
-                           parse_any_time(cut_fraction(time)).alias("event_time"), ip.alias("ip"), "message")
+                           parse_any_time(cut_fraction(time)).alias("event_time"), ip.alias("ip"), "message", "label")
 
-    raw = events("raw", raw_logs(spark, data_dir, RAW_COLUMNS).distinct(), F.col("log_id").cast("string"), "event_time", F.trim("ip"))
-    program = events("program", parse_program_logs(spark, data_dir), F.concat_ws(":", "file_name", "first_line_no"),
+    library = features(spark, data_dir)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return label_by_containment(rows.withColumn("tokens", T.clean_tokens("message")), library).drop("tokens")
+
+    raw = events("raw", labelled(raw_logs(spark, data_dir, RAW_COLUMNS)).distinct(), F.col("log_id").cast("string"), "event_time", F.trim("ip"))
+    program = events("program", labelled(parse_program_logs(spark, data_dir)), F.concat_ws(":", "file_name", "first_line_no"),
                      "time_stamp", F.lit(None).cast("string"))
-    center = events("center", parse_center_logs(spark, data_dir).filter(F.col("status") == "ok"), F.concat_ws(":", "file_name", "line_no"),
+    center = events("center", labelled(parse_center_logs(spark, data_dir).filter(F.col("status") == "ok")), F.concat_ws(":", "file_name", "line_no"),
                     "time_stamp", F.trim("ip"))
-    rows = raw.unionByName(program).unionByName(center).withColumn("tokens", T.clean_tokens("message"))
-    return (label_by_containment(rows, features(spark, data_dir))
-            .select("source", "record_id", "event_time", "ip", "message", "label"))
+    return raw.unionByName(program).unionByName(center)
 
 
 def write_labelled_events(events: DataFrame, path: str) -> None:
