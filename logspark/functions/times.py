@@ -43,9 +43,9 @@ def parse_any_time(time_text) -> Column:
 
     Dates: y-M-d, y/M/d, d/M/y or y年M月d日; times: H:m:s or H时m分s秒.
     """
-    t = _col(time_text)
+    text = t = _col(time_text)
     for form, iso in TIME_FORMS:
         t = F.regexp_replace(t, form, iso)
-    parts = [p.cast("int") for p in (F.get(F.split(t, "[- :]"), i) for i in range(6))]
+    t = F.when(text.rlike("[/年时]"), t).otherwise(text)
     whole = t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z")
-    return F.when(whole, F.try_make_timestamp_ntz(*parts))
+    return F.when(whole, t.try_cast("timestamp_ntz"))
