@@ -42,3 +42,8 @@ def test_equal_vectors_are_tagged_without_copied_texts(spark, logs_dir):
     vectors = logs.message_vectors(spark, logs_dir)
     assert "message" not in columns_copied_per_token(vectors)
     assert sorted(r.log_ids for r in logs.tag_vectors(spark, logs_dir).collect()) == [[0, 2], [1, 5]]
+
+
+def test_rows_are_dealt_out_once_by_message(spark, logs_dir):
+    plan = logs.devectorize_vectors(spark, logs_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(log_id#\d+L?, event_time", plan)
