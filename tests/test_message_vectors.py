@@ -47,3 +47,10 @@ def test_equal_vectors_are_tagged_without_copied_texts(spark, logs_dir):
 def test_rows_are_dealt_out_once_by_message(spark, logs_dir):
     plan = logs.devectorize_vectors(spark, logs_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(log_id#\d+L?, event_time", plan)
+
+
+def test_vectors_are_tagged_once_per_message(spark, logs_dir, monkeypatch):
+    tagged, tag = [], logs.D.tag_vectors
+    monkeypatch.setattr(logs.D, "tag_vectors", lambda vectors, *rest: tagged.append(vectors.count()) or tag(vectors, *rest))
+    assert sorted(r.log_ids for r in logs.tag_vectors(spark, logs_dir).collect()) == [[0, 2], [1, 5]]
+    assert tagged == [2]
