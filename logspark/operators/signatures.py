@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspark.functions.ids import dense_index
-from logspark.functions.lcs import lcs_tokens
+from logspark.functions.lcs import EPS, LcsLength, contains, lcs_tokens
 from logspark.session import ship_package, work_dir
 
 FOLD_IDS = 4096
+WALK_ROWS = 1024
 SIGNATURE_SCHEMA = "component long, feature array<string>, n_members long"
 
 
@@ -76,6 +78,72 @@ def cluster_signatures(members: DataFrame, edges: DataFrame) -> DataFrame:
             .applyInPandas(_fold_group, SIGNATURE_SCHEMA))
 
 
+def depth_first(members: list[list], s: float):
+    """Positions of ``members`` in depth-first pre-order over their similar pairs, from the first one.
+
+    The order is that of ``dfs_order`` over all similar pairs, but a pair is
+    compared only when the walk asks for it: each member looks for its next
+    unseen similar one from where it last stopped.
+    """
+    n = np.array([len(m) for m in members])
+    need = np.ceil(n * s - EPS)
+    unseen = np.ones(len(members), dtype=bool)
+    unseen[0] = False
+    yield 0
+    path, lcs_with = [[0, 0]], LcsLength(members[0])
+    while path:
+        v, start = path[-1]
+        if lcs_with.a is not members[v]:
+            lcs_with = LcsLength(members[v])
+        found = None
+        while found is None and start < len(members):
+            end = start + WALK_ROWS
+            near = np.flatnonzero(unseen[start:end] & (n[start:end] >= need[v]) & (need[start:end] <= n[v])) + start
+            found = next((w for w in near.tolist() if lcs_with(members[w]) >= max(need[v], need[w])), None)
+            start = end if found is None else found + 1
+        path[-1][1] = start
+        if found is None:
+            path.pop()
+        else:
+            unseen[found] = False
+            yield found
+            path.append([found, 0])
+
+
+def walk_signature(members: list[list], s: float) -> list:
+    """The signature that ``fold_signature`` gives in ``depth_first`` order.
+
+    A member that contains the signature leaves it as it is, so the walk ends
+    as soon as all members do.
+    """
+    order = depth_first(members, s)
+    sig, checked = members[next(order)], 0
+    for v in order:
+        while checked < len(members) and contains(members[checked], sig):
+            checked += 1
+        if checked == len(members):
+            break
+        if not contains(members[v], sig):
+            sig = lcs_tokens(sig, members[v])
+    return sig
+
+
+def walked_signatures(members: DataFrame, s: float) -> DataFrame:
+    """(component, feature, n_members) as ``cluster_signatures`` gives them with all pairs of similarity ``s`` as edges.
+
+    ``members``: (component, id, tokens), tokens without spaces.  One task folds
+    one component and holds its tokens; the edges are never listed.
+    """
+    def fold(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, shared = rows.sort_values("id"), {}
+        sequences = [[shared.setdefault(t, t) for t in text.split(" ")] for text in rows["text"]]
+        return pd.DataFrame({"component": rows["component"].iloc[:1].to_numpy(), "feature": [walk_signature(sequences, s)],
+                             "n_members": [len(rows)]})
+    ship_package(members.sparkSession)
+    return (members.select("component", "id", F.array_join("tokens", " ").alias("text"))
+            .groupBy("component").applyInPandas(fold, SIGNATURE_SCHEMA))
+
+
 def _fold_rows(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("id")
     sig = fold_signature(dict(enumerate(rows["tokens"])), list(range(len(rows))))
