@@ -3,6 +3,7 @@
 import datetime
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +149,36 @@ def test_alarm_lead_up(spark, store):
         ("10.0.0.2", at, "ALM_FAN", None, 0, None, None)]
 
 
+def test_alarm_lead_up_matches_a_search_of_all_pairs(spark, store):
+    draw, start = random.Random(3), datetime.datetime(2026, 3, 2, 9)
+
+    def some_time():
+        return start + datetime.timedelta(minutes=draw.randrange(0, 240, 5), seconds=draw.choice((-1, 0, 0, 1)))
+    alarms = [(f"10.0.0.{draw.randrange(3)}", some_time(), draw.choice(("ALM_DISK", "ALM_FAN"))) for _ in range(40)]
+    sent = [raw(i % 50, draw.choice(("disk failure", "fan speed changed", "other words", None)),
+                draw.choice(("10.0.0.1", " 10.0.0.1 ", "10.0.0.2", None)), draw.choice((f"{some_time()}", f"{some_time()},125", "", None)))
+            for i in range(120)]
+    path = store(feature_library=LIBRARY, raw_logs=sent + sent[:30],
+                 alarm_lines=[("f", i, f"{t} 7 {alarm} {ip}") for i, (ip, t, alarm) in enumerate(alarms + alarms[:5])])
+    labels = {"disk failure": "L_0", "fan speed changed": "L_1"}
+    logs_of = [(ip.strip(), datetime.datetime.fromisoformat(time.split(",")[0]), labels[message])
+               for _, time, ip, message, _ in set(sent) if ip and time and message in labels]
+    expected = []
+    for ip, at, alarm in set(alarms):
+        near = [(name, t) for host, t, name in logs_of if host == ip and at - datetime.timedelta(minutes=30) <= t < at]
+        expected += [(ip, at, alarm, name, len(times), min(times), max(times)) for name in labels.values()
+                     if (times := [t for other, t in near if other == name])]
+        expected += [] if near else [(ip, at, alarm, None, 0, None, None)]
+    found = label.alarm_lead_up(spark, path)
+    assert rows(found, "ip", "alarm_time", "alarm", "log_label", "n_rows", "first_time", "last_time") == sorted(expected, key=repr)
+
+
+def test_alarm_lead_up_joins_once(spark, store):
+    path = store(feature_library=LIBRARY, alarm_lines=[("f", 1, f"{DAY} 10:00:00 7 ALM_DISK 10.0.0.1")], raw_logs=[raw(1, "disk failure")])
+    plan = label.alarm_lead_up(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Join .*\balarm_time#", plan)) == 1  # no second join to find the alarms without logs
+
+
 def test_message_queries(spark, store):
     path = store(feature_library=LIBRARY, raw_logs=[
         raw(1, "disk failure disk"), raw(1, "disk failure disk"), raw(2, "Disk  failure disk", "10.0.0.2"), raw(3, "fan speed"), raw(4, " ")])
