op3_embedding_near_dedup: keep cover trees small where vectors lie far apart

Symptom: Finding near-duplicate vectors took 2236 CPU seconds per GB of input on 0.02 GB, most of it in Python, and grew faster than the input.
Evidence: One stage, which builds the cover trees and compares them, took 30 of the query's task seconds. Vectors that point in all directions each became a tree node: 1962 nodes for 2048 vectors, met pair by pair in a Python loop.
Fix: A node has at most 32 children and its remaining points share one leaf; up to 256 points make a leaf. Leaves are compared in one matrix product.
Effect: at 0.6 GB of input CPU 287 -> 261 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 13980 -> 2292 s, shuffle 10.69 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 97 -> 113 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 371 -> 310 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 28 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,6 +5,9 @@ node's radius of its centre, and the centre is also the centre of the node's
 first child (the levels are nested).  Two nodes can hold a close pair only if
 their centres are no farther apart than the threshold plus both radii, so
 pairs of nodes are descended together and dropped as soon as that fails.
+
+Where points lie about equally far apart, each would be a node of its own.  So
+a node has a bounded number of children; its remaining points share a leaf.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-LEAF = 64
+LEAF = 256
+MAX_CHILDREN = 32
 ROUNDING = 1e-9
 
 
@@ -41,13 +45,15 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray, near: float, scale: float
     while scale >= node.radius:
         scale /= 2
     left, away = rows, away
-    while len(left):
+    while len(left) and len(node.children) < MAX_CHILDREN:
         inside = away <= scale
         inside[0] = True
         node.children.append(cover_tree(vectors, left[inside], near, scale))
         left = left[~inside]
         if len(left):
             away = distance(vectors[left] @ vectors[left[0]])
+    if len(left):
+        node.children.append(Node(left, float(away.max())))
     node.centres = vectors[[c.rows[0] for c in node.children]]
     node.radii = np.array([c.radius for c in node.children])
     return node

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from logspark.llm import embeddings
+from logspark.llm.cover_tree import close_pairs, cover_tree, distance
 
 LEAST = 0.93
 
@@ -53,3 +54,24 @@ def test_links_match_all_pairs(spark, monkeypatch, cell):
 def test_no_vectors(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embeddings.near_duplicates(vectors).collect() == []
+
+
+def nodes(node):
+    return 1 + sum(nodes(child) for child in node.children)
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.1])
+def test_trees_stay_small_and_find_all_pairs(spread):
+    """Points in all directions, or some in groups, don't each become a node of their own."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1500, 32))
+    if spread:
+        vectors[:900] = vectors[rng.integers(0, 10, 900)] + rng.normal(size=(900, 32)) * spread
+    vectors[1200:1300] = vectors[1300:1400] * 2
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = float(distance(np.float64(LEAST)))
+    whole, first, second = (cover_tree(vectors, np.arange(*ends), near) for ends in ((0, 1500), (0, 700), (700, 1500)))
+    assert nodes(whole) <= 100
+    close = {(int(i), int(j)) for i, j in np.argwhere(vectors @ vectors.T >= LEAST)}
+    assert sorted(zip(*close_pairs(vectors, whole, whole, LEAST))) == sorted(close)
+    assert sorted(zip(*close_pairs(vectors, first, second, LEAST))) == sorted((i, j) for i, j in close if i < 700 <= j)
