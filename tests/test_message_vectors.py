@@ -54,3 +54,23 @@ def test_vectors_are_tagged_once_per_message(spark, logs_dir, monkeypatch):
     monkeypatch.setattr(logs.D, "tag_vectors", lambda vectors, *rest: tagged.append(vectors.count()) or tag(vectors, *rest))
     assert sorted(r.log_ids for r in logs.tag_vectors(spark, logs_dir).collect()) == [[0, 2], [1, 5]]
     assert tagged == [2]
+
+
+def test_vectors_are_read_once_to_map_them_back(spark, logs_dir):
+    plan = logs.devectorize_vectors(spark, logs_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("Generate posexplode", plan)) == 2  # tokens to ids, and ids to terms
+
+
+def test_terms_are_collected_only_where_whole_vectors_are(spark):
+    vectors = spark.createDataFrame([(1, [2, 1])], "id long, vector array<long>")
+    dictionary = spark.createDataFrame([(1, "disk"), (2, "fan")], "term_id long, term string")
+    plan = logs.D.devectorize(vectors, dictionary)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_collect_list" in plan
+    assert not re.search(r"Exchange hashpartitioning.*\n.*partial_collect_list", plan)
+
+
+def test_unknown_ids_and_empty_vectors(spark):
+    vectors = spark.createDataFrame([(1, [2, 9, 1, 2]), (2, [9]), (3, []), (4, None), (5, [None, 1])], "id long, vector array<long>")
+    dictionary = spark.createDataFrame([(1, 5, "disk"), (2, 3, "fan")], "term_id long, term_count long, term string")
+    found = logs.D.devectorize(vectors, dictionary)
+    assert {r.id: r.tokens for r in found.collect()} == {1: ["fan", "disk", "fan"], 2: [], 3: [], 4: [], 5: ["disk"]}
